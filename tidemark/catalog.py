@@ -53,12 +53,18 @@ def register_table(
 ) -> None:
     """Make written Parquet files queryable by name, keeping declared types (timestamps stay timestamps).
 
-    An existing table of the same shape is switched to the new location;
-    otherwise the old entry is replaced. Partitions are then published.
+    An existing unpartitioned table of the same shape is switched to the new
+    location in one catalog call. A partitioned table keeps one catalog entry
+    per partition with its own location, so its entry is replaced instead and
+    the partitions found under the new location are published.
     """
     cols = ddl_columns(schema, skip=[partition_by] if partition_by else [])
     part_type = schema[partition_by].dataType.simpleString() if partition_by else None
-    if table_exists(spark, name) and spark.table(name).schema == _catalog_order(schema, partition_by):
+    if (
+        not partition_by
+        and table_exists(spark, name)
+        and spark.table(name).schema == _catalog_order(schema, partition_by)
+    ):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     else:
         drop_tables(spark, [name])

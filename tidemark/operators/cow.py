@@ -76,8 +76,8 @@ class CopyOnWriteTable:
             table_overwrite(merged, path)
             catalog.register_table(self.spark, self.name, path, merged.schema)
             return
-        touched = incoming.select(part).distinct()
-        stored = current.join(touched, on=[part], how="left_semi")
+        touched = incoming.select(F.col(part).alias("_touched")).distinct()
+        stored = current.join(touched, current[part].eqNullSafe(touched["_touched"]), how="left_semi")
         merged = latest_per_key(
             stored.unionByName(incoming, allowMissingColumns=True),
             self.spec.identity + ([BUCKET] if part == BUCKET else []),

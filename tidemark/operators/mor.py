@@ -187,15 +187,14 @@ class MergeOnReadTable:
         c = self.spec.commit_col
         cols = self.columns
         bc = self.base_commit()
+        if as_of is not None and as_of < self.horizon():
+            raise HistoryUnavailable(f"commit {as_of} is below the retention horizon {self.horizon()}")
         if as_of is None or as_of >= bc:
             changes = self.changes().where(F.col(c) > F.lit(bc))
             if as_of is not None:
                 changes = changes.where(F.col(c) <= F.lit(as_of))
             rows = self.read_optimized().select(*cols).unionByName(changes.select(*cols))
         else:
-            h = self.horizon()
-            if as_of < h:
-                raise HistoryUnavailable(f"commit {as_of} is below the retention horizon {h}")
             rows = self.changes().where(F.col(c) <= F.lit(as_of)).select(*cols)
         return latest_per_key(rows, self.spec.identity, self.spec.ordering, columns=cols)
 

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tidemark.session import shared_root
+
 POS = "_rank_pos"
 PART = "_rank_part"
 
@@ -30,6 +32,7 @@ def ranked(df: DataFrame, keys: Sequence[str], value: str, partitions: int | Non
     ``_count``, ``_local0`` (local position of its first row), ``_first`` (the
     key-wide rank of its first row, 1-based) and ``_n`` (the key's count).
     """
+    shared_root(df.sparkSession)
     sort_cols = [F.col(k) for k in keys] + [F.col(value)]
     n_parts = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = (
