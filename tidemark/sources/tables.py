@@ -33,5 +33,5 @@ def read_post_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_instruments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listed instruments (a small reference table)."""
+    """Listed instruments (a small lookup table)."""
     return read_table(spark, tables_dir, INSTRUMENTS)
