@@ -517,6 +517,11 @@ def load_reconciliation(spark: SparkSession, tables_dir: str, name: str | None =
 
 
 def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Per source venue: rows, updates and entries read; entries loaded, missing and extra.
+
+    Source keys are made distinct (a partial aggregate) before any join, so
+    a hot entry never meets the target in one task.
+    """
     src_ids = source.select("VENUE", KEY).distinct()
     per_venue = source.groupBy("VENUE").agg(
         F.count(F.lit(1)).alias("source_rows"),
@@ -528,7 +533,7 @@ def reconcile(source: DataFrame, target: DataFrame) -> DataFrame:
         src_ids.join(target.select(KEY), on=KEY, how="left_anti").groupBy("VENUE").agg(F.count(F.lit(1)).alias("missing_ids"))
     )
     extra = (
-        target.select("VENUE", KEY).join(source.select(KEY), on=KEY, how="left_anti")
+        target.select("VENUE", KEY).join(source.select(KEY).distinct(), on=KEY, how="left_anti")
         .groupBy("VENUE").agg(F.count(F.lit(1)).alias("extra_ids"))
     )
     out = per_venue.join(tgt, "VENUE", "left").join(missing, "VENUE", "left").join(extra, "VENUE", "left")
