@@ -171,3 +171,15 @@ def test_write_paths_agree(spark, tmp_path_factory, rows):
         cow.upsert(df.where(F.col("_commit_seq") == c))
     assert seqs(cow.read()) == want
     assert seqs(latest_per_key(df.coalesce(1), ["ID"], EVENT)) == want
+
+
+def test_broadcast_and_full_merge_agree(spark, tmp_path, golden):
+    spec = TableSpec(name="golden_paths", path=str(tmp_path / "paths"), key="ID", ordering=EVENT, partition_by="SYMBOL")
+    table = MergeOnReadTable(spark, spec)
+    table.reload(golden.where("_commit_seq = 1"))
+    table.record(golden.where("_commit_seq > 1"))
+    picked = sorted(tuple(r) for r in table.snapshot().collect())
+    table.broadcast_keys = 0
+    full = sorted(tuple(r) for r in table.snapshot().collect())
+    assert picked == full
+    assert sorted(r[0] for r in picked) == [0, 2, 4, 8, 10]
