@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tidemark import catalog
 from tidemark.catalog import quote
-from tidemark.operators.keyed import latest_per_key, require_keys
+from tidemark.operators.keyed import BROADCAST_KEYS, latest_per_key, merge_changes, require_keys
 from tidemark.sources.files import partitioned_write, table_overwrite
 from tidemark.spec import TableSpec
 
@@ -39,7 +39,7 @@ class HistoryUnavailable(ValueError):
 
 class MergeOnReadTable:
     #: Most identities whose base rows are picked out by a broadcast when merging commits.
-    broadcast_keys = 2_000_000
+    broadcast_keys = BROADCAST_KEYS
 
     def __init__(self, spark: SparkSession, spec: TableSpec):
         if not spec.ordering:
@@ -201,27 +201,8 @@ class MergeOnReadTable:
         return latest_per_key(rows, self.spec.identity, self.spec.ordering, columns=cols)
 
     def _merge(self, base: DataFrame, changes: DataFrame, cols: list[str]) -> DataFrame:
-        """Merge newer commits into the base.
-
-        The identities the commits touch are counted first. Up to
-        ``broadcast_keys`` of them are broadcast: base rows of untouched
-        identities pass through without a shuffle and only touched ones are
-        merged. Beyond that bound base and commits are merged in one
-        aggregate. Both give the same rows.
-        """
-        ident = self.spec.identity
-        touched = changes.select(*ident).distinct()
-        if touched.count() > self.broadcast_keys:
-            return latest_per_key(base.unionByName(changes), ident, self.spec.ordering, columns=cols)
-        keys = F.broadcast(touched.select(*[F.col(k).alias(f"_t_{k}") for k in ident]))
-        match = None
-        for k in ident:
-            cond = base[k].eqNullSafe(keys[f"_t_{k}"])
-            match = cond if match is None else match & cond
-        untouched = base.join(keys, match, "left_anti")
-        hit = base.join(keys, match, "left_semi")
-        merged = latest_per_key(hit.unionByName(changes), ident, self.spec.ordering, columns=cols)
-        return untouched.unionByName(merged)
+        """Merge newer commits into the base, broadcasting touched keys when their count allows."""
+        return merge_changes(base, changes, self.spec.identity, self.spec.ordering, cols, self.broadcast_keys)
 
     def incremental(self, begin: int, end: int) -> DataFrame:
         """Rows of the snapshot as of ``end`` whose commit lies in ``(begin, end]``."""
