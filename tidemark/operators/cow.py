@@ -3,8 +3,9 @@ files always hold the current row per identity.
 
 Unpartitioned tables are rewritten whole into a fresh location and the catalog
 then switches to it, so the previous version stays readable until the write
-succeeds. Stored rows of keys the batch does not touch are carried over
-without a shuffle when the touched keys are few enough to broadcast. A table laid out in partitions (a partition column, or hash buckets
+succeeds. The merge is one aggregate over stored rows and the batch: the
+whole table is rewritten anyway, so picking out untouched rows would cost an
+extra pass over the batch for little gain. A table laid out in partitions (a partition column, or hash buckets
 of the key) rewrites only the partitions the batch touches, in place, with
 dynamic partition overwrite: Spark stages the new files and replaces each
 touched partition when the job commits, leaving the others alone.
@@ -17,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark import catalog
-from tidemark.operators.keyed import latest_per_key, merge_changes, require_keys
+from tidemark.operators.keyed import latest_per_key, require_keys
 from tidemark.sources.files import partitioned_write, table_overwrite
 from tidemark.spec import TableSpec
 
@@ -70,7 +71,9 @@ class CopyOnWriteTable:
         incoming = self._laid_out(self._prepare(batch))
         part = self.layout_col
         if part is None:
-            merged = merge_changes(current, incoming, self.spec.identity, self.spec.ordering, current.columns)
+            merged = latest_per_key(
+                current.unionByName(incoming, allowMissingColumns=True), self.spec.identity, self.spec.ordering
+            )
             path = f"{self.spec.path}/v-{uuid.uuid4().hex[:12]}"
             table_overwrite(merged, path)
             catalog.register_table(self.spark, self.name, path, merged.schema)

@@ -121,13 +121,18 @@ class MergeOnReadTable:
         partitioned_write(rows, changes_path, c)
         schema = self._full_schema(df.schema)
         written = self.spark.read.schema(self._catalog_schema(schema)).parquet(changes_path)
-        base = latest_per_key(written, self.spec.identity, self.spec.ordering, columns=schema.fieldNames())
+        if c in df.columns:
+            base = latest_per_key(written, self.spec.identity, self.spec.ordering, columns=schema.fieldNames())
+        else:
+            # One commit holds one row per identity already: it is the base as it stands.
+            base = written.select(*schema.fieldNames())
         base_path = self._new_path("base")
         table_overwrite(base, base_path)
         last = commit if c not in df.columns else None
         self._publish(schema, base_path, changes_path, base_commit=last, horizon=0, retain=retain)
         if last is None:
             catalog.set_properties(self.spark, self.base_name, {BASE_COMMIT: self.latest_commit()})
+            self.publish_views()
 
     def _catalog_schema(self, schema: T.StructType) -> T.StructType:
         c = self.spec.commit_col
@@ -169,6 +174,7 @@ class MergeOnReadTable:
         partitioned_write(rows, catalog.table_location(self.spark, self.changes_name), self.spec.commit_col)
         catalog.sync_partitions(self.spark, self.changes_name, self.spec.commit_col)
         self.spark.catalog.refreshTable(self.changes_name)
+        self.publish_views()
         keep = catalog.table_property(self.spark, self.changes_name, RETAIN)
         if keep is not None:
             self.retain(int(keep))
@@ -257,11 +263,15 @@ class MergeOnReadTable:
         ident = ", ".join(quote(x) for x in self.spec.identity)
         bc = self.base_commit() if catalog.table_exists(self.spark, self.base_name) else 0
         outer = ", ".join(f"w.{quote(x)} AS {quote(x)}" for x in cols)
-        rt_sql = (
-            f"SELECT {outer} FROM (SELECT max_by(struct({payload}), struct({order})) AS w FROM ("
-            f"SELECT {sel} FROM {self.base_name} UNION ALL "
-            f"SELECT {sel} FROM {self.changes_name} WHERE {quote(c)} > {bc}) u GROUP BY {ident}) g"
-        )
+        if self.latest_commit() <= bc:
+            # Nothing above the base: the real-time face is the base itself.
+            rt_sql = f"SELECT {sel} FROM {self.base_name}"
+        else:
+            rt_sql = (
+                f"SELECT {outer} FROM (SELECT max_by(struct({payload}), struct({order})) AS w FROM ("
+                f"SELECT {sel} FROM {self.base_name} UNION ALL "
+                f"SELECT {sel} FROM {self.changes_name} WHERE {quote(c)} > {bc}) u GROUP BY {ident}) g"
+            )
         catalog.create_or_replace_view(self.spark, self.rt_name, rt_sql)
         catalog.create_or_replace_view(self.spark, self.ro_name, f"SELECT {sel} FROM {self.base_name}")
         catalog.create_or_replace_view(self.spark, self.name, f"SELECT * FROM {self.rt_name}")
