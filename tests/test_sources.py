@@ -112,3 +112,23 @@ def test_scan_preview_shows_ten_table_rows(spark):
     rows = operational.scan_preview(spark, url, driver=DERBY).collect()
     src = {tuple(r) for r in spark.read.parquet(f"{d}/crypto_ticks.parquet").collect()}
     assert len(rows) == 10 and all(tuple(r) in src for r in rows)
+
+
+def test_post_loads_from_json_files(spark, tmp_path):
+    from tidemark.plans import posts
+
+    lines = tmp_path / "lines"
+    lines.mkdir()
+    (lines / "a.json").write_text("\n".join(json.dumps(p) for p in POSTS) + "\n")
+    at = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    cow = posts.upsert_posts_from_json(spark, str(lines), "json_cow", str(tmp_path / "cow"), at=at)
+    got = sorted((r.id, r.title) for r in cow.collect())
+    # id 10 appears twice; the tiebreak keeps the greater title
+    assert got == [(10, "c"), (3000000000, "big")]
+    assert {r.partition_col for r in cow.collect()} == {"default_partition"}
+    pretty = tmp_path / "pretty"
+    pretty.mkdir()
+    (pretty / "a.json").write_text(json.dumps(POSTS, indent=2))
+    ins = posts.insert_posts_from_json(spark, str(pretty), "json_ins", str(tmp_path / "ins"), at=at)
+    assert sorted((r.id, r.title) for r in ins.collect() if r.id is not None) == [(10, "a"), (10, "c")]
+    assert ins.count() == 4 and dict(ins.dtypes)["ingest_time"] == "timestamp"

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 from tidemark import catalog
 from tidemark.functions.columns import strip_whitespace
 from tidemark.operators.cow import CopyOnWriteTable
-from tidemark.operators.keyed import latest_per_key, require_keys, stamp_ingest_time
+from tidemark.operators.keyed import constant_column, filter_not_null, latest_per_key, require_keys, stamp_ingest_time
 from tidemark.session import unique_name, workspace
-from tidemark.sources.files import json_scan_inferred, table_overwrite, with_columns_of, write_parallelism
+from tidemark.sources.files import json_scan_inferred, json_scan_typed, table_overwrite, with_columns_of, write_parallelism
 from tidemark.sources.post_files import (
     DECLARED_POST_SCHEMA,
     FULL_POST_SCHEMA,
@@ -184,7 +184,7 @@ def upsert_cow(
     at = at or dt.datetime.now(tz=UTC)
     posts = inferred_posts(spark, read_post_files(spark, tables_dir), f"{path}/staging")
     posts = posts.where(F.col("id").isNotNull())
-    posts = stamp_ingest_time(posts, "created_at", at).withColumn("partition_col", F.lit("default_partition"))
+    posts = constant_column(stamp_ingest_time(posts, "created_at", at), "partition_col", "default_partition")
     spec = TableSpec(
         name=name, path=f"{path}/table", key="id",
         ordering=("created_at",) + LANDING_ORDER, partition_by="partition_col",
@@ -289,3 +289,50 @@ def schema_evolution(
         [T.StructField("file_id", T.LongType()), T.StructField("position", T.LongType())] + list(FULL_POST_SCHEMA.fields)
     ))
     return out.select("file_id", "position", "id", "userId", "title", "body", "tags", "meta")
+
+
+# ------------------------------------------------------------------ loads straight from JSON files
+def upsert_posts_from_json(
+    spark: SparkSession,
+    path: str,
+    name: str,
+    workdir: str,
+    at: dt.datetime | None = None,
+    tiebreak: tuple[str, ...] = ("title",),
+) -> DataFrame:
+    """Load line-delimited JSON posts with inferred types into a copy-on-write table.
+
+    Records without ``id`` are dropped; ``created_at`` is the load time and
+    ``partition_col`` a constant partition. Rows of one ``id`` rank by load
+    time, then by ``tiebreak`` (the load time is equal on every row, so the
+    tiebreak decides). The load replaces earlier contents.
+    """
+    at = at or dt.datetime.now(tz=UTC)
+    df = filter_not_null(json_scan_inferred(spark, path), "id")
+    df = constant_column(stamp_ingest_time(df, "created_at", at), "partition_col", "default_partition")
+    spec = TableSpec(name=name, path=workdir, key="id", ordering=("created_at", *tiebreak), partition_by="partition_col")
+    table = CopyOnWriteTable(spark, spec)
+    table.overwrite(df)
+    return table.read()
+
+
+def insert_posts_from_json(
+    spark: SparkSession,
+    path: str,
+    name: str,
+    workdir: str,
+    at: dt.datetime | None = None,
+    parallelism: int = 2,
+    multiline: bool = True,
+) -> DataFrame:
+    """Load JSON post files against the declared schema and insert every record, duplicates kept.
+
+    Whole-file (array) JSON is read with ``multiline``; a value that does not
+    fit its declared type reads as null. The load replaces earlier contents.
+    """
+    at = at or dt.datetime.now(tz=UTC)
+    rows = stamp_ingest_time(json_scan_typed(spark, path, DECLARED_POST_SCHEMA, multiline=multiline), "ingest_time", at)
+    location = f"{workdir.rstrip('/')}/data"
+    table_overwrite(write_parallelism(rows, parallelism, "id"), location)
+    catalog.register_table(spark, name, location, rows.schema)
+    return spark.table(name)
