@@ -155,3 +155,19 @@ def test_schema_evolution(spark, case, tmp_path):
     exp.sort(key=lambda r: (r[0], r[1]))
     assert [list(x) for x in got] == [list(x) for x in exp]
     assert {"tags", "meta"} <= set(spark.table(f"evo_{abs(hash(d))}").columns)
+
+
+def test_resend_delays(spark, case):
+    d, recs, _ = case
+    got = {r.id: (r.versions, r.files, r.delay_seconds) for r in posts.resend_delays_report(spark, d).collect()}
+    per = {}
+    for r in ref.valid_with_id(recs):
+        per.setdefault(ref.long_field(r, "id"), []).append(r)
+    exp = {}
+    for k, rs in per.items():
+        if len(rs) >= 2:
+            times = [r.landed_at for r in rs]
+            exp[k] = (len(rs), len({r.file_id for r in rs}), (max(times) - min(times)).total_seconds())
+    assert set(got) == set(exp)
+    for k in exp:
+        assert got[k][:2] == exp[k][:2] and math.isclose(got[k][2], exp[k][2], abs_tol=1e-6)

@@ -336,3 +336,25 @@ def insert_posts_from_json(
     table_overwrite(write_parallelism(rows, parallelism, "id"), location)
     catalog.register_table(spark, name, location, rows.schema)
     return spark.table(name)
+
+
+# ------------------------------------------------------------------ re-sent posts
+def resend_delays(files: DataFrame) -> DataFrame:
+    """Posts landed more than once: how many versions, and how late the last came after the first.
+
+    One row per post id with at least two valid records (a file landed twice
+    counts again). ``delay_seconds`` runs from the first landing to the last.
+    """
+    v = valid_posts(files)
+    g = v.groupBy("id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_distinct("file_id").alias("files"),
+        F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"),
+    )
+    delay = (F.unix_micros("last_landed") - F.unix_micros("first_landed")) / F.lit(1_000_000.0)
+    return g.where(F.col("versions") >= 2).withColumn("delay_seconds", delay)
+
+
+def resend_delays_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return resend_delays(read_post_files(spark, tables_dir))
