@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 from tidemark import catalog
 from tidemark.functions.columns import strip_whitespace
 from tidemark.operators.cow import CopyOnWriteTable
-from tidemark.operators.keyed import constant_column, filter_not_null, latest_per_key, require_keys, stamp_ingest_time
+from tidemark.operators.keyed import constant_column, filter_not_null, latest_per_key, stamp_ingest_time
 from tidemark.session import unique_name, workspace
 from tidemark.sources.files import json_scan_inferred, json_scan_typed, table_overwrite, with_columns_of, write_parallelism
 from tidemark.sources.post_files import (
@@ -142,14 +142,16 @@ def insert_typed(
 
 
 # ------------------------------------------------------------------ inferred loads
-def infer_post_schema(spark: SparkSession, records: DataFrame, staging: str) -> T.StructType:
+def infer_post_schema(spark: SparkSession, records: DataFrame, staging: str, sampling_ratio: float = 1.0) -> T.StructType:
     """Infer the schema of well-formed records the way a JSON reader would.
 
     The record texts are staged as JSON Lines and read back with inference,
-    so the types are what Spark's JSON reader decides from the data.
+    so the types are what Spark's JSON reader decides from the data. A
+    ``sampling_ratio`` below 1 infers from a sample of the staged records
+    (cheaper on large loads, but a rare field may then be missed).
     """
     records.select(RAW).write.mode("overwrite").text(staging)
-    return json_scan_inferred(spark, staging).schema
+    return json_scan_inferred(spark, staging, sampling_ratio).schema
 
 
 def canonical_posts(parsed: DataFrame, inferred: T.StructType) -> DataFrame:
@@ -164,9 +166,10 @@ def canonical_posts(parsed: DataFrame, inferred: T.StructType) -> DataFrame:
     return parsed.select(*[c for c in parsed.columns if c not in inferred.fieldNames()], *cols)
 
 
-def inferred_posts(spark: SparkSession, files: DataFrame, staging: str) -> DataFrame:
+def inferred_posts(spark: SparkSession, files: DataFrame, staging: str, sampling_ratio: float = 1.0) -> DataFrame:
+    """Well-formed records of landed files parsed with the schema inferred from them."""
     recs = parse_records(landed_records(files), T.StructType([])).where(~F.col("malformed")).drop("malformed")
-    inferred = infer_post_schema(spark, recs, staging)
+    inferred = infer_post_schema(spark, recs, staging, sampling_ratio)
     fields = T.StructType([f for f in inferred.fields if not f.name.startswith("_")])
     return canonical_posts(parse_records(recs, fields).drop("malformed"), fields)
 
@@ -251,21 +254,26 @@ def top_users_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ schema evolution
 def append_posts(spark: SparkSession, name: str, location: str, files: DataFrame, staging: str) -> None:
-    """Append one load of files, widening the table schema with fields the load adds."""
+    """Append one load of files, widening the table schema with fields the load adds.
+
+    Types are inferred from the load's well-formed records; ``id`` and
+    ``userId`` are stored as 64-bit integers, and records whose ``id`` is
+    missing, null or outside 64 bits are left out.
+    """
     recs = parse_records(landed_records(files), T.StructType([])).where(~F.col("malformed")).drop("malformed")
     inferred = infer_post_schema(spark, recs, staging)
     fields = T.StructType([f for f in inferred.fields if not f.name.startswith("_")])
-    parsed = parse_records(recs, fields).drop("malformed").where(F.col("id").isNotNull())
-    ordered = ["id", "userId", "title", "body"] + [f for f in fields.fieldNames() if f not in ("id", "userId", "title", "body")]
-    typed = parsed.select(
-        "file_id", "position",
-        *[
-            (F.col(c).try_cast("bigint") if c in ("id", "userId") else F.col(c)).alias(c) if c in fields.fieldNames()
-            else F.lit(None).cast("string").alias(c)
-            for c in ordered
-        ],
-    )
-    typed = require_keys(typed, ["id"], f"load into {name}").where(F.col("id").isNotNull())
+    parsed = parse_records(recs, fields).drop("malformed")
+    base = ["id", "userId", "title", "body"]
+    cols = [F.col("file_id"), F.col("position")]
+    for c in base + [f for f in fields.fieldNames() if f not in base]:
+        if c not in fields.fieldNames():
+            cols.append(F.lit(None).cast("bigint" if c in ("id", "userId") else "string").alias(c))
+        elif c in ("id", "userId"):
+            cols.append(F.col(c).try_cast("bigint").alias(c))
+        else:
+            cols.append(F.col(c))
+    typed = parsed.select(*cols).where(F.col("id").isNotNull())
     if catalog.table_exists(spark, name):
         _, added = catalog.evolve_schema(spark.table(name).schema, typed.schema)
         catalog.add_columns(spark, name, added)
