@@ -183,3 +183,24 @@ def test_broadcast_and_full_merge_agree(spark, tmp_path, golden):
     full = sorted(tuple(r) for r in table.snapshot().collect())
     assert picked == full
     assert sorted(r[0] for r in picked) == [0, 2, 4, 8, 10]
+
+
+def test_replaying_a_cow_upsert_changes_nothing(spark, tmp_path, golden):
+    spec = TableSpec(name="golden_cow_replay", path=str(tmp_path / "replay"), key="ID", ordering=EVENT, buckets=2)
+    cow = CopyOnWriteTable(spark, spec)
+    for c in (1, 2, 3):
+        cow.upsert(golden.where(F.col("_commit_seq") == c))
+    before = sorted(tuple(r) for r in cow.read().collect())
+    cow.upsert(golden.where(F.col("_commit_seq") == 2))
+    assert sorted(tuple(r) for r in cow.read().collect()) == before
+
+
+def test_results_do_not_depend_on_input_partitioning(spark):
+    from tests.conftest import tables_dir
+    from tidemark.plans.ticks_common import snapshot
+
+    t = spark.read.parquet(f"{tables_dir('odd')}/crypto_ticks.parquet")
+    one = sorted(tuple(r) for r in snapshot(t.coalesce(1)).collect())
+    many = sorted(tuple(r) for r in snapshot(t.repartition(13)).collect())
+    by_key = sorted(tuple(r) for r in snapshot(t.repartition(5, "ID")).collect())
+    assert one == many == by_key
