@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark import catalog
 from tidemark.operators.keyed import latest_per_key, require_keys
-from tidemark.sources.files import partitioned_write, table_overwrite
+from tidemark.sources.files import partitioned_write, write_new
 from tidemark.spec import TableSpec
 
 BUCKET = "_bucket"
@@ -59,7 +59,7 @@ class CopyOnWriteTable:
         """Replace all contents with the latest row per identity of ``df``."""
         rows = self._laid_out(self._prepare(df))
         path = f"{self.spec.path}/v-{uuid.uuid4().hex[:12]}"
-        table_overwrite(rows, path, partition_by=self.layout_col)
+        write_new(rows, path, partition_by=self.layout_col)
         catalog.register_table(self.spark, self.name, path, rows.schema, partition_by=self.layout_col)
 
     def upsert(self, batch: DataFrame) -> None:
@@ -75,7 +75,7 @@ class CopyOnWriteTable:
                 current.unionByName(incoming, allowMissingColumns=True), self.spec.identity, self.spec.ordering
             )
             path = f"{self.spec.path}/v-{uuid.uuid4().hex[:12]}"
-            table_overwrite(merged, path)
+            write_new(merged, path)
             catalog.register_table(self.spark, self.name, path, merged.schema)
             return
         touched = incoming.select(F.col(part).alias("_touched")).distinct()

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from tidemark import catalog
 from tidemark.catalog import quote
 from tidemark.operators.keyed import BROADCAST_KEYS, latest_per_key, merge_changes, require_keys
-from tidemark.sources.files import partitioned_write, table_overwrite
+from tidemark.sources.files import partitioned_write, write_new
 from tidemark.spec import TableSpec
 
 BASE_COMMIT = "tidemark.base_commit"
@@ -100,7 +100,7 @@ class MergeOnReadTable:
         changes_path = self._new_path("changes")
         partitioned_write(empty, changes_path, self.spec.commit_col)
         base_path = self._new_path("base")
-        table_overwrite(empty, base_path)
+        write_new(empty, base_path)
         self._publish(schema, base_path, changes_path, base_commit, horizon=0, retain=retain)
 
     def _full_schema(self, schema: T.StructType) -> T.StructType:
@@ -127,7 +127,7 @@ class MergeOnReadTable:
             # One commit holds one row per identity already: it is the base as it stands.
             base = written.select(*schema.fieldNames())
         base_path = self._new_path("base")
-        table_overwrite(base, base_path)
+        write_new(base, base_path)
         last = commit if c not in df.columns else None
         self._publish(schema, base_path, changes_path, base_commit=last, horizon=0, retain=retain)
         if last is None:
@@ -225,7 +225,7 @@ class MergeOnReadTable:
             return
         snap = self.snapshot()
         path = self._new_path("base")
-        table_overwrite(snap, path)
+        write_new(snap, path)
         schema = self.spark.table(self.base_name).schema
         catalog.register_table(self.spark, self.base_name, path, schema)
         catalog.set_properties(self.spark, self.base_name, {BASE_COMMIT: latest})

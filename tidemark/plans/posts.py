@@ -17,8 +17,8 @@ from tidemark import catalog
 from tidemark.functions.columns import strip_whitespace
 from tidemark.operators.cow import CopyOnWriteTable
 from tidemark.operators.keyed import constant_column, filter_not_null, latest_per_key, stamp_ingest_time
-from tidemark.session import unique_name, workspace
-from tidemark.sources.files import json_scan_inferred, json_scan_typed, table_overwrite, with_columns_of, write_parallelism
+from tidemark.session import fresh_path, unique_name, workspace
+from tidemark.sources.files import json_scan_inferred, json_scan_typed, with_columns_of, write_new, write_parallelism
 from tidemark.sources.post_files import (
     DECLARED_POST_SCHEMA,
     FULL_POST_SCHEMA,
@@ -108,10 +108,11 @@ def quarantine_malformed(spark: SparkSession, tables_dir: str, name: str | None
     """Write loadable records to a clean table and bad ones to a quarantine table; return the quarantine."""
     name, path = _place(spark, "posts_quarantine", name, workdir)
     good, bad = split_quarantine(read_post_files(spark, tables_dir))
-    table_overwrite(good, f"{path}/clean")
-    table_overwrite(bad, f"{path}/quarantine")
-    catalog.register_table(spark, f"{name}_clean", f"{path}/clean", spark.read.parquet(f"{path}/clean").schema)
-    catalog.register_table(spark, name, f"{path}/quarantine", bad.schema)
+    clean, quarantine = fresh_path(path, "clean"), fresh_path(path, "quarantine")
+    write_new(good, clean)
+    write_new(bad, quarantine)
+    catalog.register_table(spark, f"{name}_clean", clean, good.schema)
+    catalog.register_table(spark, name, quarantine, bad.schema)
     return spark.table(name)
 
 
@@ -135,8 +136,8 @@ def insert_typed(
     p = parse_records(landed_records(read_post_files(spark, tables_dir)), DECLARED_POST_SCHEMA).where(~F.col("malformed"))
     rejected = p.where(F.col("id").isNull()).count()
     rows = stamp_ingest_time(p.where(F.col("id").isNotNull()).select(*DECLARED_POST_SCHEMA.fieldNames()), "ingest_time", at)
-    location = f"{path}/data"
-    table_overwrite(write_parallelism(rows, parallelism, "id"), location)
+    location = fresh_path(path, "data")
+    write_new(write_parallelism(rows, parallelism, "id"), location)
     catalog.register_table(spark, name, location, rows.schema, properties={"tidemark.rejected_null_id": rejected})
     return spark.table(name)
 
@@ -150,8 +151,9 @@ def infer_post_schema(spark: SparkSession, records: DataFrame, staging: str, sam
     ``sampling_ratio`` below 1 infers from a sample of the staged records
     (cheaper on large loads, but a rare field may then be missed).
     """
-    records.select(RAW).write.mode("overwrite").text(staging)
-    return json_scan_inferred(spark, staging, sampling_ratio).schema
+    staged = fresh_path(staging, "records")
+    records.select(RAW).write.mode("errorifexists").text(staged)
+    return json_scan_inferred(spark, staged, sampling_ratio).schema
 
 
 def canonical_posts(parsed: DataFrame, inferred: T.StructType) -> DataFrame:
@@ -340,8 +342,8 @@ def insert_posts_from_json(
     """
     at = at or dt.datetime.now(tz=UTC)
     rows = stamp_ingest_time(json_scan_typed(spark, path, DECLARED_POST_SCHEMA, multiline=multiline), "ingest_time", at)
-    location = f"{workdir.rstrip('/')}/data"
-    table_overwrite(write_parallelism(rows, parallelism, "id"), location)
+    location = fresh_path(workdir, "data")
+    write_new(write_parallelism(rows, parallelism, "id"), location)
     catalog.register_table(spark, name, location, rows.schema)
     return spark.table(name)
 

@@ -35,8 +35,8 @@ from tidemark.plans.ticks_common import (
     snapshot,
     tick_spec,
 )
-from tidemark.session import unique_name, workspace
-from tidemark.sources.files import partitioned_write, table_overwrite
+from tidemark.session import fresh_path, unique_name, workspace
+from tidemark.sources.files import partitioned_write, write_new
 from tidemark.sources.tables import read_instruments, read_ticks
 from tidemark.spec import TableSpec
 
@@ -437,8 +437,8 @@ def update_venue_model(spark: SparkSession, model_name: str, model_path: str, ta
             & (F.col("ev").isNull() | (F.col("ev") < F.col("gone_ev")))
         ).alias("_stale_max"),
     )
-    location = f"{model_path}/c{commit:06d}"
-    table_overwrite(merged.where(F.col("entries") > 0), location)
+    location = fresh_path(model_path, f"c{commit:06d}")
+    write_new(merged.where(F.col("entries") > 0), location)
     catalog.register_table(spark, model_name, location, spark.read.parquet(location).schema)
     catalog.set_properties(spark, model_name, {MODEL_COMMIT: commit})
     return True
@@ -456,8 +456,8 @@ def incremental_model(spark: SparkSession, tables_dir: str, name: str | None = N
     tagged = _tagged(ticks, carry=["VENUE", "PRICE", "LAST_UPDATED"])
     tagged = tagged.checkpoint(eager=True)
     empty = spark.createDataFrame([], "VENUE string, entries bigint, priced bigint, latest_event timestamp, _stale_max boolean")
-    first = f"{path}/c000000"
-    table_overwrite(empty, first)
+    first = fresh_path(path, "c000000")
+    write_new(empty, first)
     catalog.register_table(spark, name, first, empty.schema)
     stored = tagged.where(F.col("tag").isin("insert", "update"))
     for c in range(1, COMMITS + 1):
@@ -467,8 +467,8 @@ def incremental_model(spark: SparkSession, tables_dir: str, name: str | None = N
             snap_c = history_snapshot(stored, c)
             fixed = venue_model_full(snap_c.join(stale.select("VENUE"), on="VENUE", how="left_semi"))
             keep = spark.table(name).where(~F.col("_stale_max")).drop("_stale_max")
-            loc = f"{path}/c{c:06d}-fix"
-            table_overwrite(keep.unionByName(fixed).withColumn("_stale_max", F.lit(False)), loc)
+            loc = fresh_path(path, f"c{c:06d}-fix")
+            write_new(keep.unionByName(fixed).withColumn("_stale_max", F.lit(False)), loc)
             catalog.register_table(spark, name, loc, spark.read.parquet(loc).schema)
             catalog.set_properties(spark, name, {MODEL_COMMIT: c})
     return spark.table(name).drop("_stale_max")
@@ -619,15 +619,16 @@ def bad_price_check(ticks: DataFrame, quarantine_path: str | None = None) -> Dat
     )
     flagged = basic.unionByName(outliers)
     if quarantine_path:
-        table_overwrite(flagged, quarantine_path)
+        write_new(flagged, quarantine_path)
         return ticks.sparkSession.read.parquet(quarantine_path)
     return flagged
 
 
 def bad_price_check_report(spark: SparkSession, tables_dir: str, name: str | None = None, workdir: str | None = None) -> DataFrame:
     name, path = _place(spark, "ticks_quarantine", name, workdir)
-    out = bad_price_check(read_ticks(spark, tables_dir), quarantine_path=path)
-    catalog.register_table(spark, name, path, out.schema)
+    location = fresh_path(path, "flagged")
+    out = bad_price_check(read_ticks(spark, tables_dir), quarantine_path=location)
+    catalog.register_table(spark, name, location, out.schema)
     return spark.table(name)
 
 

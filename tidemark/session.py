@@ -36,6 +36,11 @@ def workspace(spark: SparkSession, job: str) -> str:
     return path
 
 
+def fresh_path(parent: str, label: str) -> str:
+    """A new folder name under ``parent`` that no earlier write used."""
+    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
 def unique_name(prefix: str) -> str:
     """A catalog name that no other run of the same job will take."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"

@@ -19,6 +19,18 @@ def table_overwrite(df: DataFrame, path: str, compression: str = "snappy", parti
     w.parquet(path)
 
 
+def write_new(df: DataFrame, path: str, partition_by: str | Sequence[str] | None = None, compression: str = "snappy") -> None:
+    """Write ``df`` to a location that must not exist yet; nothing is ever replaced or deleted.
+
+    Jobs write every new version of a table this way (to a fresh folder) and
+    then switch the catalog to it.
+    """
+    w = df.write.mode("errorifexists").option("compression", compression)
+    if partition_by:
+        w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
+    w.parquet(path)
+
+
 def partitioned_write(df: DataFrame, path: str, partition_by: str | None, dynamic: bool = True, compression: str = "snappy") -> None:
     """Lay rows out in ``col=value`` folders, replacing only the partitions present in ``df``.
 
