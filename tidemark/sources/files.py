@@ -23,22 +23,38 @@ def write_new(df: DataFrame, path: str, partition_by: str | Sequence[str] | None
     """Write ``df`` to a location that must not exist yet; nothing is ever replaced or deleted.
 
     Jobs write every new version of a table this way (to a fresh folder) and
-    then switch the catalog to it.
+    then switch the catalog to it. Partitioned output is rebalanced on the
+    partition columns first (see ``partitioned_write``).
     """
-    w = df.write.mode("errorifexists").option("compression", compression)
     if partition_by:
-        w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
+        cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+        w = df.hint("rebalance", *cols).write.mode("errorifexists").option("compression", compression).partitionBy(*cols)
+    else:
+        w = df.write.mode("errorifexists").option("compression", compression)
     w.parquet(path)
 
 
-def partitioned_write(df: DataFrame, path: str, partition_by: str | None, dynamic: bool = True, compression: str = "snappy") -> None:
+def partitioned_write(
+    df: DataFrame,
+    path: str,
+    partition_by: str | None,
+    dynamic: bool = True,
+    compression: str = "snappy",
+    rebalance: bool = True,
+) -> None:
     """Lay rows out in ``col=value`` folders, replacing only the partitions present in ``df``.
 
-    With no partition column the write replaces the whole table.
+    With ``rebalance`` the rows are first grouped by the partition column
+    with Spark's rebalance hint: adaptive execution gives each partition
+    value a few tasks of a sensible size (splitting a hot value over several),
+    so the write makes a few files per partition instead of one per task and
+    partition. With no partition column the write replaces the whole table.
     """
     if not partition_by:
         table_overwrite(df, path, compression)
         return
+    if rebalance:
+        df = df.hint("rebalance", partition_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
