@@ -171,3 +171,23 @@ def test_resend_delays(spark, case):
     assert set(got) == set(exp)
     for k in exp:
         assert got[k][:2] == exp[k][:2] and math.isclose(got[k][2], exp[k][2], abs_tol=1e-6)
+
+
+SQL_CASES = [
+    (posts.file_audit_report, posts.FILE_AUDIT_SQL),
+    (posts.validate_posts_report, posts.VALIDATE_POSTS_SQL),
+    (posts.top_users_report, posts.TOP_USERS_SQL),
+    (posts.per_user_model_report, posts.PER_USER_MODEL_SQL),
+    (posts.resend_delays_report, posts.RESEND_DELAYS_SQL),
+    (posts.upsert_incremental, posts.CURRENT_POSTS_SQL),
+    (posts.schema_evolution, posts.SCHEMA_EVOLUTION_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[j.__name__ for j, _ in SQL_CASES])
+@pytest.mark.parametrize("scale", SCALES)
+def test_matches_sql(spark, job, sql, scale):
+    from tests.oracle import assert_same
+
+    d = tables_dir(scale)
+    assert_same(job(spark, d), sql, d)

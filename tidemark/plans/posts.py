@@ -368,3 +368,98 @@ def resend_delays(files: DataFrame) -> DataFrame:
 
 def resend_delays_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resend_delays(read_post_files(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ the same results in SQL
+# Records of landed files, parsed: one row per non-blank line or array element,
+# with ``malformed`` and the post fields (64-bit integer ids; null when a value
+# is not an integer within 64 bits).
+POST_RECORDS_SQL = r"""
+lines AS (
+  SELECT file_id, landed_at,
+         unnest(generate_series(1, len(regexp_split_to_array(content, '\r?\n')))) AS position,
+         unnest(regexp_split_to_array(content, '\r?\n')) AS raw
+  FROM post_files WHERE format = 'json_lines'),
+elements AS (
+  SELECT file_id, landed_at,
+         unnest(generate_series(1, len(json_extract(content, '$[*]')))) AS position,
+         CAST(unnest(json_extract(content, '$[*]')) AS VARCHAR) AS raw
+  FROM post_files WHERE format = 'json_array'),
+records AS (
+  SELECT * FROM lines WHERE NOT regexp_matches(raw, '^\s*$')
+  UNION ALL SELECT * FROM elements),
+valid AS (
+  SELECT *, CASE WHEN json_valid(raw) THEN raw END AS vj FROM records),
+objects AS (
+  SELECT *, CASE WHEN json_type(vj) = 'OBJECT' THEN vj END AS j FROM valid),
+posts AS (
+  SELECT file_id, landed_at, position, raw, j IS NULL AS malformed,
+    CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.id') AS BIGINT) END AS id,
+    CASE WHEN json_type(j, '$.userId') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.userId') AS BIGINT) END AS userId,
+    json_extract_string(j, '$.title') AS title,
+    json_extract_string(j, '$.body') AS body,
+    CAST(json_extract(j, '$.tags') AS VARCHAR[]) AS tags,
+    json_transform(json_extract(j, '$.meta'), '{"edited":"BOOLEAN","lang":"VARCHAR"}') AS meta
+  FROM objects)
+"""
+
+FILE_AUDIT_SQL = "WITH " + POST_RECORDS_SQL + """,
+per_file AS (
+  SELECT file_id, count(*) AS records, count_if(malformed) AS malformed,
+         count_if(NOT malformed AND id IS NULL) AS null_ids,
+         count(DISTINCT CASE WHEN NOT malformed THEN id END) AS distinct_ids
+  FROM posts GROUP BY file_id)
+SELECT f.file_id, coalesce(records, 0) AS records, coalesce(malformed, 0) AS malformed,
+       coalesce(null_ids, 0) AS null_ids,
+       coalesce(records, 0) - coalesce(malformed, 0) - coalesce(null_ids, 0) AS loadable,
+       coalesce(distinct_ids, 0) AS distinct_ids
+FROM post_files f LEFT JOIN per_file p ON p.file_id = f.file_id
+"""
+
+VALIDATE_POSTS_SQL = "WITH " + POST_RECORDS_SQL + """,
+checks AS (
+  SELECT 'parse' AS "check", count_if(malformed) AS failed FROM posts
+  UNION ALL SELECT 'id_not_null', count_if(NOT malformed AND id IS NULL) FROM posts
+  UNION ALL SELECT 'id_int_range', count_if(NOT malformed AND id NOT BETWEEN -2147483648 AND 2147483647) FROM posts
+  UNION ALL SELECT 'id_unique', count_if(NOT malformed AND id IS NOT NULL)
+                                - count(DISTINCT CASE WHEN NOT malformed THEN id END) FROM posts
+  UNION ALL SELECT 'userId_not_null', count_if(NOT malformed AND userId IS NULL) FROM posts
+  UNION ALL SELECT 'title_not_null', count_if(NOT malformed AND title IS NULL) FROM posts
+  UNION ALL SELECT 'body_not_null', count_if(NOT malformed AND body IS NULL) FROM posts)
+SELECT "check", CAST(failed AS BIGINT) AS failed, failed = 0 AS passed FROM checks
+"""
+
+TOP_USERS_SQL = "WITH " + POST_RECORDS_SQL + """,
+per_user AS (
+  SELECT userId, count(DISTINCT id) AS posts FROM posts
+  WHERE NOT malformed AND id IS NOT NULL AND userId IS NOT NULL GROUP BY userId),
+ranked AS (SELECT row_number() OVER (ORDER BY posts DESC, userId ASC) AS rank, userId, posts FROM per_user)
+SELECT CAST(rank AS INTEGER) AS rank, userId, posts FROM ranked WHERE rank <= 10
+"""
+
+CURRENT_POSTS_SQL = "WITH " + POST_RECORDS_SQL + """,
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, file_id DESC, position DESC) AS rn
+  FROM posts WHERE NOT malformed AND id IS NOT NULL)
+SELECT id, userId, title, body, tags, meta, file_id, landed_at FROM ordered WHERE rn = 1
+"""
+
+PER_USER_MODEL_SQL = f"""
+WITH cur AS ({CURRENT_POSTS_SQL})
+SELECT userId, count(*) AS posts,
+       count_if(title IS NOT NULL AND regexp_replace(title, '^\\s+|\\s+$', '', 'g') <> '') AS titled,
+       avg(length(body)) AS avg_body_chars
+FROM cur WHERE userId IS NOT NULL GROUP BY userId
+"""
+
+SCHEMA_EVOLUTION_SQL = "WITH " + POST_RECORDS_SQL + """
+SELECT file_id, position, id, userId, title, body, tags, meta FROM posts
+WHERE NOT malformed AND id IS NOT NULL
+"""
+
+RESEND_DELAYS_SQL = "WITH " + POST_RECORDS_SQL + """
+SELECT id, count(*) AS versions, count(DISTINCT file_id) AS files, min(landed_at) AS first_landed,
+       max(landed_at) AS last_landed, (epoch_us(max(landed_at)) - epoch_us(min(landed_at))) / 1e6 AS delay_seconds
+FROM posts WHERE NOT malformed AND id IS NOT NULL
+GROUP BY id HAVING count(*) >= 2
+"""
