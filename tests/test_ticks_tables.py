@@ -116,3 +116,22 @@ def test_partitioned_upsert_rewrites_only_touched_partitions(spark, tmp_path):
     out = tt.snapshot_by_symbol(spark, d, name="by_sym", workdir=str(tmp_path))
     parts = spark.sql("SHOW PARTITIONS by_sym").count()
     assert parts == out.select(F.coalesce("SYMBOL", F.lit("<null>"))).distinct().count()
+
+
+def test_venue_model_equals_rebuild_after_every_commit_and_catch_up(spark, tmp_path):
+    d = tables_dir("odd")
+    ticks = spark.read.parquet(f"{d}/crypto_ticks.parquet")
+    tagged = tt.tagged_for_model(ticks).checkpoint(eager=True)
+    step, jump = "vm_step", "vm_jump"
+    tt.start_venue_model(spark, step, str(tmp_path / "step"))
+    tt.start_venue_model(spark, jump, str(tmp_path / "jump"))
+    versions = tagged.where(F.col("tag").isin("insert", "update"))
+    for c in range(1, 31):
+        assert tt.advance_venue_model(spark, step, str(tmp_path / "step"), tagged, c)
+        if c in (7, 19, 30):
+            full = tt.venue_model_full(tt.history_snapshot(versions, c))
+            assert rows(spark.table(step)) == rows(full)
+    assert not tt.advance_venue_model(spark, step, str(tmp_path / "step"), tagged, 30)
+    tt.advance_venue_model(spark, jump, str(tmp_path / "jump"), tagged, 12)
+    tt.advance_venue_model(spark, jump, str(tmp_path / "jump"), tagged, 30)
+    assert rows(spark.table(jump)) == rows(spark.table(step))

@@ -398,80 +398,102 @@ def venue_model_full(snap: DataFrame) -> DataFrame:
     )
 
 
-def update_venue_model(spark: SparkSession, model_name: str, model_path: str, tagged: DataFrame, commit: int) -> bool:
-    """Apply one commit's changes to the stored per-venue model.
-
-    ``tagged`` holds the commit's per-ID rows tagged against the stored table
-    with the replaced row's VENUE, PRICE and LAST_UPDATED (``prev_*``). New
-    stored rows add to their venue, replaced rows subtract from theirs. A
-    venue whose latest event may have been replaced is recomputed from the
-    delta's rows plus the venue's surviving maximum; counts are exact deltas.
-    Returns False (and changes nothing) if the commit was already consumed.
+def advance_venue_model(
+    spark: SparkSession, model_name: str, model_path: str, tagged: DataFrame, target: int
+) -> bool:
+    """Bring the stored per-venue model from its last consumed commit up to ``target``.
+
+    Only the changes of commits ``(last, target]`` are read. ``tagged`` holds
+    per-commit rows tagged against the stored table, with the replaced row's
+    VENUE, PRICE and LAST_UPDATED as ``prev_*``. New stored rows add to their
+    venue and replaced rows subtract from theirs, so counts are exact deltas.
+    A venue's latest event time only rises while its rows are replaced within
+    the venue (a winner is never older than the row it replaces). It can fall
+    only when a stored row leaves the venue; such venues whose latest event
+    may have left with it are recomputed from the stored rows as of
+    ``target``, limited to the entries that ever held a row there. Only
+    their venue codes reach the driver. Returns False and changes nothing
+    when ``target`` was already consumed.
     """
     last = int(catalog.table_property(spark, model_name, MODEL_COMMIT) or 0)
-    if commit <= last:
+    if target <= last:
         return False
-    changed = tagged.where((F.col(COMMIT) == commit) & F.col("tag").isin("insert", "update"))
+    in_range = (F.col(COMMIT) > last) & (F.col(COMMIT) <= target)
+    changed = tagged.where(in_range & F.col("tag").isin("insert", "update"))
     plus = changed.select(
         "VENUE", F.lit(1).alias("d_entries"), F.when(F.col("PRICE").isNotNull(), 1).otherwise(0).alias("d_priced"),
-        F.col("LAST_UPDATED").alias("ev"), F.lit(None).cast("timestamp").alias("gone_ev"),
+        F.col("LAST_UPDATED").alias("ev"),
     )
     minus = changed.where(F.col("tag") == "update").select(
         F.col("prev_VENUE").alias("VENUE"), F.lit(-1).alias("d_entries"),
         F.when(F.col("prev_PRICE").isNotNull(), -1).otherwise(0).alias("d_priced"),
-        F.lit(None).cast("timestamp").alias("ev"), F.col("prev_LAST_UPDATED").alias("gone_ev"),
+        F.lit(None).cast("timestamp").alias("ev"),
     )
     delta = plus.unionByName(minus).groupBy("VENUE").agg(
-        F.sum("d_entries").alias("d_entries"), F.sum("d_priced").alias("d_priced"),
-        F.max("ev").alias("ev"), F.max("gone_ev").alias("gone_ev"),
+        F.sum("d_entries").alias("d_entries"), F.sum("d_priced").alias("d_priced"), F.max("ev").alias("ev")
     )
-    current = spark.table(model_name)
-    merged = current.join(delta, on="VENUE", how="full_outer").select(
+    gone = (
+        changed.where((F.col("tag") == "update") & ~F.col("prev_VENUE").eqNullSafe(F.col("VENUE")))
+        .groupBy(F.col("prev_VENUE").alias("VENUE")).agg(F.max("prev_LAST_UPDATED").alias("gone_ev"))
+    )
+    merged = spark.table(model_name).join(delta, on="VENUE", how="full_outer").select(
         "VENUE",
         (F.coalesce("entries", F.lit(0)) + F.coalesce("d_entries", F.lit(0))).alias("entries"),
         (F.coalesce("priced", F.lit(0)) + F.coalesce("d_priced", F.lit(0))).alias("priced"),
         F.greatest("latest_event", "ev").alias("latest_event"),
-        (
+        F.col("latest_event").alias("_before"),
+        "ev",
+    )
+    suspects = merged.join(gone, on="VENUE")
+    if target == last + 1:
+        # One commit adds at most one row per entry, so a venue keeps its latest event
+        # unless the row that left could have held it and no added row reaches it.
+        suspects = suspects.where(
             F.col("gone_ev").isNotNull()
-            & (F.col("gone_ev") >= F.coalesce("latest_event", F.col("gone_ev")))
+            & (F.col("gone_ev") >= F.coalesce("_before", F.col("gone_ev")))
             & (F.col("ev").isNull() | (F.col("ev") < F.col("gone_ev")))
-        ).alias("_stale_max"),
-    )
-    location = fresh_path(model_path, f"c{commit:06d}")
-    write_new(merged.where(F.col("entries") > 0), location)
-    catalog.register_table(spark, model_name, location, spark.read.parquet(location).schema)
-    catalog.set_properties(spark, model_name, {MODEL_COMMIT: commit})
+        )
+    redo_venues = [r[0] for r in suspects.select("VENUE").collect()]
+    model = merged.drop("_before", "ev")
+    if redo_venues:
+        versions = tagged.where((F.col(COMMIT) <= target) & F.col("tag").isin("insert", "update"))
+        touched_ids = versions.where(F.col("VENUE").isin(redo_venues)).select(KEY).distinct()
+        stored = history_snapshot(versions.join(touched_ids, on=KEY, how="left_semi"), target)
+        redo = venue_model_full(stored.where(F.col("VENUE").isin(redo_venues)))
+        model = model.where(~F.col("VENUE").isin(redo_venues)).unionByName(redo)
+    model = model.where(F.col("entries") > 0)
+    location = fresh_path(model_path, f"c{target:06d}")
+    write_new(model, location)
+    catalog.register_table(spark, model_name, location, model.schema)
+    catalog.set_properties(spark, model_name, {MODEL_COMMIT: target})
     return True
 
 
-def incremental_model(spark: SparkSession, tables_dir: str, name: str | None = None, workdir: str | None = None) -> DataFrame:
-    """Maintain the per-venue model commit by commit from each commit's changes.
+def tagged_for_model(ticks: DataFrame) -> DataFrame:
+    """Per-commit rows tagged with the replaced row's venue, price and event time."""
+    return _tagged(ticks, carry=["VENUE", "PRICE", "LAST_UPDATED"])
 
-    A venue's latest event can only fall when the row holding it moves to
-    another venue; such venues (flagged while applying a commit) are
-    recomputed from the snapshot of that venue, so the model stays exact.
-    """
-    name, path = _place(spark, "venue_model", name, workdir)
-    ticks = read_ticks(spark, tables_dir)
-    tagged = _tagged(ticks, carry=["VENUE", "PRICE", "LAST_UPDATED"])
-    tagged = tagged.checkpoint(eager=True)
-    empty = spark.createDataFrame([], "VENUE string, entries bigint, priced bigint, latest_event timestamp, _stale_max boolean")
+
+def start_venue_model(spark: SparkSession, name: str, path: str) -> None:
+    """An empty model that has consumed no commit."""
+    empty = spark.createDataFrame([], "VENUE string, entries bigint, priced bigint, latest_event timestamp")
     first = fresh_path(path, "c000000")
     write_new(empty, first)
     catalog.register_table(spark, name, first, empty.schema)
-    stored = tagged.where(F.col("tag").isin("insert", "update"))
+
+
+def incremental_model(spark: SparkSession, tables_dir: str, name: str | None = None, workdir: str | None = None) -> DataFrame:
+    """Maintain the per-venue model commit by commit, each step reading only that commit's changes.
+
+    The tagged commit rows are checkpointed once, so every step reads them
+    from the shared checkpoint folder instead of re-deriving them.
+    """
+    name, path = _place(spark, "venue_model", name, workdir)
+    tagged = tagged_for_model(read_ticks(spark, tables_dir)).checkpoint(eager=True)
+    start_venue_model(spark, name, path)
     for c in range(1, COMMITS + 1):
-        update_venue_model(spark, name, path, tagged, c)
-        stale = spark.table(name).where("_stale_max")
-        if stale.limit(1).count():
-            snap_c = history_snapshot(stored, c)
-            fixed = venue_model_full(snap_c.join(stale.select("VENUE"), on="VENUE", how="left_semi"))
-            keep = spark.table(name).where(~F.col("_stale_max")).drop("_stale_max")
-            loc = fresh_path(path, f"c{c:06d}-fix")
-            write_new(keep.unionByName(fixed).withColumn("_stale_max", F.lit(False)), loc)
-            catalog.register_table(spark, name, loc, spark.read.parquet(loc).schema)
-            catalog.set_properties(spark, name, {MODEL_COMMIT: c})
-    return spark.table(name).drop("_stale_max")
+        advance_venue_model(spark, name, path, tagged, c)
+    return spark.table(name)
 
 
 def history_snapshot(versions: DataFrame, commit: int) -> DataFrame:
