@@ -100,3 +100,20 @@ def test_post_landing_is_exactly_once_across_restarts(spark, tmp_path):
     streams.stream_ingest_posts(spark, landing, "landed_posts", target, ckpt, files_per_trigger=1)
     got = sorted((r.file_id, r.position, r.id) for r in spark.table("landed_posts").collect())
     assert got == [(1, 1, 1), (2, 1, 3), (2, 2, None), (3, 1, 1)]
+
+
+def test_raw_json_landing_takes_each_file_once(spark, tmp_path):
+    import json
+
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("title", T.StringType())])
+    raw, out, ckpt = tmp_path / "raw", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    raw.mkdir()
+    # Made-up landed files for the test.
+    (raw / "a.json").write_text(json.dumps({"id": 1, "title": "a"}) + "\n" + json.dumps({"id": 2, "title": "b"}) + "\n")
+    streams.stream_ingest_json(spark, str(raw), schema, out, ckpt)
+    (raw / "b.json").write_text(json.dumps({"id": 3, "title": "c"}) + "\n")
+    streams.stream_ingest_json(spark, str(raw), schema, out, ckpt)
+    streams.stream_ingest_json(spark, str(raw), schema, out, ckpt)
+    assert sorted((r.id, r.title) for r in spark.read.parquet(out).collect()) == [(1, "a"), (2, "b"), (3, "c")]

@@ -135,3 +135,21 @@ def test_venue_model_equals_rebuild_after_every_commit_and_catch_up(spark, tmp_p
     tt.advance_venue_model(spark, jump, str(tmp_path / "jump"), tagged, 12)
     tt.advance_venue_model(spark, jump, str(tmp_path / "jump"), tagged, 30)
     assert rows(spark.table(jump)) == rows(spark.table(step))
+
+
+def test_models_stop_at_the_first_failure(spark, tmp_path):
+    from tidemark.plans.models import build_models
+
+    d = tables_dir("sf0.001")
+    ticks = spark.read.parquet(f"{d}/crypto_ticks.parquet")
+    table = MergeOnReadTable(spark, tt.reload_spec("e2e_ticks", str(tmp_path / "t")))
+    built = tt.ingest_then_models(
+        spark, ticks, table,
+        {"e2e_a": "SELECT VENUE, count(*) AS n FROM e2e_ticks GROUP BY VENUE",
+         "e2e_b": "SELECT sum(n) AS total FROM e2e_a"},
+        str(tmp_path / "m"),
+    )
+    assert built["e2e_b"].first().total == ticks.select("ID").distinct().count()
+    with pytest.raises(Exception):
+        build_models(spark, {"e2e_c": "SELECT * FROM no_such_table", "e2e_d": "SELECT 1 AS x"}, str(tmp_path / "m2"))
+    assert not spark.catalog.tableExists("e2e_d")

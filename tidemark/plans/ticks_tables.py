@@ -23,7 +23,7 @@ from tidemark.operators.cow import CopyOnWriteTable
 from tidemark.operators.keyed import distinct_rows
 from tidemark.operators.mor import MergeOnReadTable
 from tidemark.operators.order_stats import lower_median_rank, ranked, spread_to_segments, value_at_rank
-from tidemark.plans.models import materialize_model
+from tidemark.plans.models import build_models, materialize_model
 from tidemark.plans.ticks_common import (
     COMMIT,
     COMMIT_TIME,
@@ -515,12 +515,25 @@ def symbol_model_sql(table: str) -> str:
     )
 
 
+def ingest_then_models(
+    spark: SparkSession, source: DataFrame, table: MergeOnReadTable, models: dict[str, str], path: str
+) -> dict[str, DataFrame]:
+    """Reload ``source`` into the keyed table, then build ``models`` over it in order.
+
+    Any failure stops the run: a failed reload builds no model, and a failed
+    model builds none after it.
+    """
+    reload_ticks(source, table)
+    return build_models(spark, models, path)
+
+
 def ingest_and_models(spark: SparkSession, tables_dir: str, name: str | None = None, workdir: str | None = None) -> DataFrame:
     """Full reload, then a per-symbol model on the registered snapshot, stopping at the first failure."""
     name, path = _place(spark, "ticks_ingest", name, workdir)
     table = MergeOnReadTable(spark, reload_spec(name, f"{path}/table"))
-    reload_ticks(read_ticks(spark, tables_dir), table)
-    return materialize_model(spark, f"{name}_by_symbol", symbol_model_sql(table.name), kind="table", path=f"{path}/model")
+    model = f"{name}_by_symbol"
+    built = ingest_then_models(spark, read_ticks(spark, tables_dir), table, {model: symbol_model_sql(table.name)}, f"{path}/models")
+    return built[model]
 
 
 INGEST_AND_MODELS_SQL = f"""

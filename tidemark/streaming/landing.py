@@ -133,3 +133,32 @@ def stream_upsert_ticks(
     q = stream_upsert(landing_stream(spark, landing, schema, files_per_trigger), table, checkpoint)
     q.awaitTermination()
     return q
+
+
+def stream_ingest_json(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    target_path: str,
+    checkpoint: str,
+    multiline: bool = False,
+    files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Land newly arrived raw JSON files as Parquet, each file once.
+
+    The declared schema avoids an inference pass; the checkpoint records
+    which files were processed, so a stopped stream resumes where it left
+    off. Runs what has arrived and stops.
+    """
+    r = spark.readStream.schema(schema).option("multiLine", multiline)
+    if files_per_trigger:
+        r = r.option("maxFilesPerTrigger", files_per_trigger)
+    q = (
+        r.json(path).writeStream.format("parquet")
+        .option("path", target_path)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return q
