@@ -179,9 +179,12 @@ def test_broadcast_and_full_merge_agree(spark, tmp_path, golden):
     table.reload(golden.where("_commit_seq = 1"))
     table.record(golden.where("_commit_seq > 1"))
     picked = sorted(tuple(r) for r in table.snapshot().collect())
+    view_picked = sorted(tuple(r) for r in spark.table(table.rt_name).collect())
     table.broadcast_keys = 0
+    table.publish_views()
     full = sorted(tuple(r) for r in table.snapshot().collect())
-    assert picked == full
+    view_full = sorted(tuple(r) for r in spark.table(table.rt_name).collect())
+    assert picked == full == view_picked == view_full
     assert sorted(r[0] for r in picked) == [0, 2, 4, 8, 10]
 
 

@@ -9,6 +9,9 @@ Layout, all plain Parquet registered in the session catalog:
   Its highest commit is kept as the table property ``tidemark.base_commit``.
 * Views ``<name>_ro`` (base only: cheap, possibly stale), ``<name>_rt`` (base
   merged with the newer changes: current) and ``<name>`` (same as ``_rt``).
+  The views are republished after every commit; ``_rt`` then broadcasts the
+  keys the newer commits touch when their counted number is within
+  ``broadcast_keys``, so untouched base rows are read without a shuffle.
 
 Compaction and retention write to a fresh location and then switch the
 catalog, so readers of the previous files keep their rows and a failure leaves
@@ -254,6 +257,11 @@ class MergeOnReadTable:
         self.publish_views()
         return h
 
+    def _touched_count(self, bc: int) -> int:
+        c = self.spec.commit_col
+        newer = self.changes().where(F.col(c) > F.lit(bc))
+        return newer.select(*self.spec.identity).distinct().count()
+
     def publish_views(self) -> None:
         cols = self.spark.table(self.changes_name).columns
         c = self.spec.commit_col
@@ -263,9 +271,24 @@ class MergeOnReadTable:
         ident = ", ".join(quote(x) for x in self.spec.identity)
         bc = self.base_commit() if catalog.table_exists(self.spark, self.base_name) else 0
         outer = ", ".join(f"w.{quote(x)} AS {quote(x)}" for x in cols)
+        newer = f"SELECT {sel} FROM {self.changes_name} WHERE {quote(c)} > {bc}"
         if self.latest_commit() <= bc:
             # Nothing above the base: the real-time face is the base itself.
             rt_sql = f"SELECT {sel} FROM {self.base_name}"
+        elif self._touched_count(bc) <= self.broadcast_keys:
+            # The keys the newer commits touch were counted for exactly the commits this view
+            # covers (every commit republishes it), so broadcasting them is bounded.
+            on = " AND ".join(f"b.{quote(k)} <=> t.{quote(k)}" for k in self.spec.identity)
+            keys = f"SELECT DISTINCT {ident} FROM ({newer}) n"
+            rt_sql = (
+                f"SELECT /*+ BROADCAST(t) */ {', '.join('b.' + quote(x) for x in cols)} "
+                f"FROM {self.base_name} b LEFT ANTI JOIN ({keys}) t ON {on} "
+                f"UNION ALL "
+                f"SELECT {outer} FROM (SELECT max_by(struct({payload}), struct({order})) AS w FROM ("
+                f"SELECT /*+ BROADCAST(t) */ {', '.join('b.' + quote(x) for x in cols)} "
+                f"FROM {self.base_name} b LEFT SEMI JOIN ({keys}) t ON {on} "
+                f"UNION ALL {newer}) u GROUP BY {ident}) g"
+            )
         else:
             rt_sql = (
                 f"SELECT {outer} FROM (SELECT max_by(struct({payload}), struct({order})) AS w FROM ("
