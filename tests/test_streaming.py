@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.operators.keyed import latest_per_key
 from tidemark.operators.mor import MergeOnReadTable
