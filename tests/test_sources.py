@@ -102,6 +102,9 @@ def test_pull_increment_advances_the_mark(spark, tmp_path):
     assert first.count() == src.where(F.col("INGESTED_AT") >= F.lit(a)).count()
     second = operational.pull_increment(spark, url, "pulls", str(tmp_path / "pulls"), driver=DERBY)
     assert second.count() == src.where(F.col("INGESTED_AT") >= F.lit(mark)).count()
+    stored = spark.table("pulls")
+    assert stored.count() == first.count() + second.count()
+    assert sorted(r.pull_seq for r in stored.select("pull_seq").distinct().collect()) == [1, 2]
 
 
 def test_scan_preview_shows_ten_table_rows(spark):
