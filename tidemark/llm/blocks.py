@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,3 +26,22 @@ def deal_groups(members: DataFrame, group: str, limit: int) -> DataFrame:
     return (dealt.withColumn("own", own)
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .withColumn("asks", F.col("part") == F.col("own")).drop("parts", "own"))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Batches sorted by ``keys``, recut so that no group spans two tables, with the bounds of the groups in each."""
+    held: list[pa.RecordBatch] = []
+
+    def cut(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+        values = np.column_stack([rows[key].to_numpy() for key in keys])
+        return rows, np.concatenate([[0], np.flatnonzero(np.any(values[1:] != values[:-1], axis=1)) + 1, [len(values)]])
+
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            rows, bounds = cut(pa.Table.from_batches(held))
+            if len(bounds) > 2:
+                yield rows.slice(0, bounds[-2]), bounds[:-1]
+                held = rows.slice(bounds[-2]).to_batches()
+    if held:
+        yield cut(pa.Table.from_batches(held))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tidemark.llm.blocks import deal_groups
+from tidemark.llm.blocks import deal_groups, whole_groups
 from tidemark.llm.components import connected_components, local_components
 from tidemark.llm.storage import materialize, table
 
@@ -91,37 +91,14 @@ def shard_stars(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.R
         return pa.RecordBatch.from_arrays(
             [pa.array(prints[linked].view(np.int64)), pa.array(prints[parent[linked]].view(np.int64))], ["a", "b"])
 
-    for keys, prints, asks in grouped(batches):
-        cut = np.flatnonzero(np.any(keys[1:] != keys[:-1], axis=1)) + 1
-        bounds = np.concatenate([[0], cut, [len(prints)]])
+    for rows, bounds in whole_groups(batches, ["shard", "part"]):
+        prints, asks = rows["fingerprint"].to_numpy().view(np.uint64), rows["asks"].to_numpy()
         several = np.flatnonzero(np.diff(bounds) > 1)
         found = [stars(prints[bounds[i]:bounds[i + 1]], asks[bounds[i]:bounds[i + 1]]) for i in several]
         if found:
             yield from pa.Table.from_batches(found).combine_chunks().to_batches()
 
 
-def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Arrow batches sorted by (shard, part), recut so that no group spans two of them."""
-    held: list[pa.RecordBatch] = []
-
-    def arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        keys = np.column_stack([rows["shard"].to_numpy(), rows["part"].to_numpy()])
-        return keys, rows["fingerprint"].to_numpy().view(np.uint64), rows["asks"].to_numpy()
-
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        held.append(batch)
-        keys, prints, asks = arrays(pa.Table.from_batches(held))
-        last = np.flatnonzero(np.any(keys != keys[-1], axis=1))
-        if len(last):
-            cut = last[-1] + 1
-            yield keys[:cut], prints[:cut], asks[:cut]
-            held = pa.Table.from_batches(held).slice(cut).combine_chunks().to_batches()
-    if held:
-        yield arrays(pa.Table.from_batches(held))
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3,
                     radius: int = 3, blocks: int = 5, shard_rows: int = 20_000) -> DataFrame:
     """``(id, fingerprint, component)`` per document; linked documents share a component, its smallest id.
