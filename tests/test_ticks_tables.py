@@ -153,3 +153,8 @@ def test_models_stop_at_the_first_failure(spark, tmp_path):
     with pytest.raises(Exception):
         build_models(spark, {"e2e_c": "SELECT * FROM no_such_table", "e2e_d": "SELECT 1 AS x"}, str(tmp_path / "m2"))
     assert not spark.catalog.tableExists("e2e_d")
+
+
+def test_commit_numbers_come_from_the_table(spark):
+    ticks = spark.createDataFrame([(31,), (2,), (31,), (None,)], "BATCH_NO bigint")
+    assert tt.commit_numbers(ticks) == [2, 31]

@@ -32,6 +32,12 @@ def table_property(spark: SparkSession, name: str, key: str) -> str | None:
     return rows[0]["value"] if rows else None
 
 
+def own_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties this library has set on a table, such as marks and policies."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {name}").where("key LIKE 'tidemark.%'").collect()
+    return {r["key"]: r["value"] for r in rows}
+
+
 def set_properties(spark: SparkSession, name: str, props: dict) -> None:
     if props:
         body = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
@@ -56,31 +62,33 @@ def register_table(
     An existing unpartitioned table of the same shape is switched to the new
     location in one catalog call. A partitioned table keeps one catalog entry
     per partition with its own location, so its entry is replaced instead and
-    the partitions found under the new location are published.
+    the partitions found under the new location are published. Properties set by
+    this library (marks, policies) stay with the name.
     """
     cols = ddl_columns(schema, skip=[partition_by] if partition_by else [])
     part_type = schema[partition_by].dataType.simpleString() if partition_by else None
     if (
         not partition_by
         and table_exists(spark, name)
-        and spark.table(name).schema == _catalog_order(schema, partition_by)
+        and _shape(spark.table(name).schema) == _shape(schema)
     ):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     else:
+        kept = own_properties(spark, name) if table_exists(spark, name) else {}
         drop_tables(spark, [name])
         part_col = f", {quote(partition_by)} {part_type}" if partition_by else ""
         parts = f"PARTITIONED BY ({quote(partition_by)})" if partition_by else ""
         spark.sql(f"CREATE TABLE {name} ({cols}{part_col}) USING parquet {parts} LOCATION '{path}'")
+        properties = {**kept, **(properties or {})}
     if properties:
         set_properties(spark, name, properties)
     sync_partitions(spark, name, partition_by)
     spark.catalog.refreshTable(name)
 
 
-def _catalog_order(schema: T.StructType, partition_by: str | None) -> T.StructType:
-    if not partition_by:
-        return schema
-    return T.StructType([f for f in schema.fields if f.name != partition_by] + [schema[partition_by]])
+def _shape(schema: T.StructType) -> list[tuple[str, str]]:
+    """Names and types; whether a column may be null does not matter to a catalog entry."""
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
 def sync_partitions(spark: SparkSession, name: str, partition_by: str | None) -> None:

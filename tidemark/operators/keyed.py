@@ -102,30 +102,16 @@ def merge_into(current: DataFrame, batch: DataFrame, keys: Sequence[str], orderi
     return latest_per_key(current.unionByName(batch, allowMissingColumns=True), keys, ordering)
 
 
-BROADCAST_KEYS = 2_000_000
-
-
 def merge_changes(
-    stored: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str],
-    ordering: Sequence[str],
-    columns: Sequence[str] | None = None,
-    broadcast_keys: int = BROADCAST_KEYS,
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], ordering: Sequence[str], columns: Sequence[str] | None = None
 ) -> DataFrame:
     """The latest row per key over a stored table (one row per key) and newer rows.
 
-    The keys the changes touch are counted first. Up to ``broadcast_keys`` of
-    them are broadcast: stored rows of untouched keys pass through without a
-    shuffle and only touched keys are merged. Beyond that bound, stored rows
-    and changes are merged in one aggregate. Both give the same rows; the
-    count is the proven size bound of the broadcast.
+    Stored rows of keys without changes pass through as they are; the others
+    are merged. Spark picks the join from the measured size of the touched keys.
     """
     columns = list(columns or stored.columns)
-    touched = changes.select(*keys).distinct()
-    if touched.count() > broadcast_keys:
-        return latest_per_key(stored.unionByName(changes, allowMissingColumns=True), keys, ordering, columns)
-    picked = F.broadcast(touched.select(*[F.col(k).alias(f"_t_{k}") for k in keys]))
+    picked = changes.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
     match = None
     for k in keys:
         cond = stored[k].eqNullSafe(picked[f"_t_{k}"])

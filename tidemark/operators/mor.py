@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tidemark import catalog
 from tidemark.catalog import quote
-from tidemark.operators.keyed import BROADCAST_KEYS, latest_per_key, merge_changes, require_keys
+from tidemark.operators.keyed import latest_per_key, merge_changes, require_keys
 from tidemark.sources.files import partitioned_write, write_new
 from tidemark.spec import TableSpec
 
@@ -42,7 +42,6 @@ class HistoryUnavailable(ValueError):
 
 class MergeOnReadTable:
     #: Most identities whose base rows are picked out by a broadcast when merging commits.
-    broadcast_keys = BROADCAST_KEYS
 
     def __init__(self, spark: SparkSession, spec: TableSpec):
         if not spec.ordering:
@@ -87,7 +86,7 @@ class MergeOnReadTable:
     def _with_commit(self, df: DataFrame, commit: int | None) -> DataFrame:
         c = self.spec.commit_col
         if c in df.columns:
-            return df if commit is None else df.where(F.col(c) == F.lit(commit))
+            return df if commit is None else df.withColumn(c, F.lit(commit).cast(df.schema[c].dataType))
         if commit is None:
             raise ValueError(f"batch has no {c} column and no commit was given")
         return df.withColumn(c, F.lit(commit).cast("bigint"))
@@ -165,8 +164,11 @@ class MergeOnReadTable:
         """Record one commit (or, when the batch carries the commit column, its commits).
 
         The batch is reduced to one row per identity per commit and replaces
-        exactly those commit partitions; the base is not touched. A null key
-        fails the commit, and a commit below the retention horizon is refused.
+        exactly those commit partitions. A given ``commit`` holds for every row,
+        whatever the batch says. Commits that arrive after the base has passed
+        them are merged into the base as well, so their rows are not hidden by
+        it. A null key fails the commit, and a commit below the retention
+        horizon is refused.
         """
         h = self.horizon()
         if commit is not None and commit < h:
@@ -177,11 +179,24 @@ class MergeOnReadTable:
         partitioned_write(rows, catalog.table_location(self.spark, self.changes_name), self.spec.commit_col)
         catalog.sync_partitions(self.spark, self.changes_name, self.spec.commit_col)
         self.spark.catalog.refreshTable(self.changes_name)
+        self._merge_late(rows, commit)
         self.publish_views()
         keep = catalog.table_property(self.spark, self.changes_name, RETAIN)
         if keep is not None:
             self.retain(int(keep))
 
+    def _merge_late(self, rows: DataFrame, commit: int | None) -> None:
+        passed = self.base_commit()
+        if not passed or (commit is not None and commit > passed):
+            return
+        late = rows.where(F.col(self.spec.commit_col) <= F.lit(passed))
+        if late.isEmpty():
+            return
+        base = self.read_optimized()
+        path = self._new_path("base")
+        write_new(self._merge(base, late, base.columns), path)
+        catalog.register_table(self.spark, self.base_name, path, base.schema, properties={BASE_COMMIT: passed})
+
     # ------------------------------------------------------------------ reads
     def changes(self) -> DataFrame:
         return self.spark.table(self.changes_name)
@@ -210,8 +225,8 @@ class MergeOnReadTable:
         return latest_per_key(rows, self.spec.identity, self.spec.ordering, columns=cols)
 
     def _merge(self, base: DataFrame, changes: DataFrame, cols: list[str]) -> DataFrame:
-        """Merge newer commits into the base, broadcasting touched keys when their count allows."""
-        return merge_changes(base, changes, self.spec.identity, self.spec.ordering, cols, self.broadcast_keys)
+        """Merge newer commits into the base; rows they do not touch stay as they are."""
+        return merge_changes(base, changes, self.spec.identity, self.spec.ordering, cols)
 
     def incremental(self, begin: int, end: int) -> DataFrame:
         """Rows of the snapshot as of ``end`` whose commit lies in ``(begin, end]``."""
@@ -257,11 +272,6 @@ class MergeOnReadTable:
         self.publish_views()
         return h
 
-    def _touched_count(self, bc: int) -> int:
-        c = self.spec.commit_col
-        newer = self.changes().where(F.col(c) > F.lit(bc))
-        return newer.select(*self.spec.identity).distinct().count()
-
     def publish_views(self) -> None:
         cols = self.spark.table(self.changes_name).columns
         c = self.spec.commit_col
@@ -275,26 +285,18 @@ class MergeOnReadTable:
         if self.latest_commit() <= bc:
             # Nothing above the base: the real-time face is the base itself.
             rt_sql = f"SELECT {sel} FROM {self.base_name}"
-        elif self._touched_count(bc) <= self.broadcast_keys:
-            # The keys the newer commits touch were counted for exactly the commits this view
-            # covers (every commit republishes it), so broadcasting them is bounded.
+        else:
             on = " AND ".join(f"b.{quote(k)} <=> t.{quote(k)}" for k in self.spec.identity)
             keys = f"SELECT DISTINCT {ident} FROM ({newer}) n"
             rt_sql = (
-                f"SELECT /*+ BROADCAST(t) */ {', '.join('b.' + quote(x) for x in cols)} "
+                f"SELECT {', '.join('b.' + quote(x) for x in cols)} "
                 f"FROM {self.base_name} b LEFT ANTI JOIN ({keys}) t ON {on} "
                 f"UNION ALL "
                 f"SELECT {outer} FROM (SELECT max_by(struct({payload}), struct({order})) AS w FROM ("
-                f"SELECT /*+ BROADCAST(t) */ {', '.join('b.' + quote(x) for x in cols)} "
+                f"SELECT {', '.join('b.' + quote(x) for x in cols)} "
                 f"FROM {self.base_name} b LEFT SEMI JOIN ({keys}) t ON {on} "
                 f"UNION ALL {newer}) u GROUP BY {ident}) g"
             )
-        else:
-            rt_sql = (
-                f"SELECT {outer} FROM (SELECT max_by(struct({payload}), struct({order})) AS w FROM ("
-                f"SELECT {sel} FROM {self.base_name} UNION ALL "
-                f"SELECT {sel} FROM {self.changes_name} WHERE {quote(c)} > {bc}) u GROUP BY {ident}) g"
-            )
         catalog.create_or_replace_view(self.spark, self.rt_name, rt_sql)
         catalog.create_or_replace_view(self.spark, self.ro_name, f"SELECT {sel} FROM {self.base_name}")
         catalog.create_or_replace_view(self.spark, self.name, f"SELECT * FROM {self.rt_name}")

@@ -22,7 +22,8 @@ POS = "_rank_pos"
 PART = "_rank_part"
 
 
-def ranked(df: DataFrame, keys: Sequence[str], value: str, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+def ranked(df: DataFrame, keys: Sequence[str], value: str, partitions: int | None = None,
+           tie: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Sort rows by (keys, value) over range partitions and describe each key's segments.
 
     Returns ``(rows, segments)``. ``rows`` is ``df`` plus ``_rank_part`` (its
@@ -31,9 +32,12 @@ def ranked(df: DataFrame, keys: Sequence[str], value: str, partitions: int | Non
     task is re-run. ``segments`` has one row per (partition, key) with
     ``_count``, ``_local0`` (local position of its first row), ``_first`` (the
     key-wide rank of its first row, 1-based) and ``_n`` (the key's count).
+
+    Columns in ``tie`` order equal values, so that many rows with one key and
+    value still spread over several partitions.
     """
     shared_root(df.sparkSession)
-    sort_cols = [F.col(k) for k in keys] + [F.col(value)]
+    sort_cols = [F.col(k) for k in [*keys, value, *tie]]
     n_parts = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = (
         df.repartitionByRange(n_parts, *sort_cols)

@@ -12,6 +12,7 @@ back through the catalog.
 
 from __future__ import annotations
 
+import re
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -41,7 +42,11 @@ from tidemark.sources.tables import read_instruments, read_ticks
 from tidemark.spec import TableSpec
 
 UTC = dt.timezone.utc
-COMMITS = 30
+
+def commit_numbers(ticks: DataFrame) -> list[int]:
+    """The commits in the table, in order; one number per batch reaches the driver."""
+    return sorted(r[0] for r in ticks.select(COMMIT).distinct().dropna().collect())
+
 
 
 def _place(spark: SparkSession, job: str, name: str | None, workdir: str | None) -> tuple[str, str]:
@@ -122,7 +127,7 @@ COMPACT_SQL = winners_sql()
 def compaction_schedule(
     spark: SparkSession, tables_dir: str, every: int = 7, name: str | None = None, workdir: str | None = None
 ) -> DataFrame:
-    """Commits 1 to 30 into an empty base with a compaction after every ``every`` commits.
+    """Every commit into an empty base with a compaction after every ``every`` commits.
 
     Commits between compactions are recorded together: each is still its own
     partition, so the stored state equals recording them one at a time.
@@ -130,9 +135,9 @@ def compaction_schedule(
     """
     table, ticks = _batch_mor(spark, tables_dir, "ticks_schedule", name, workdir)
     table.create(ticks.schema)
-    start = 1
-    while start <= COMMITS:
-        end = min(start + every - 1, COMMITS)
+    start, latest = 1, max(commit_numbers(ticks), default=0)
+    while start <= latest:
+        end = min(start + every - 1, latest)
         table.record(ticks.where(F.col(COMMIT).between(start, end)))
         if end % every == 0:
             table.compact()
@@ -241,14 +246,14 @@ WHERE rn = 1
 
 # ------------------------------------------------------------------ copy-on-write
 def upsert_cow_batches(spark: SparkSession, tables_dir: str, name: str | None = None, workdir: str | None = None) -> DataFrame:
-    """Upsert batches 1 to 30 in order, one write each, into a copy-on-write table.
+    """Upsert all batches in order, one write each, into a copy-on-write table.
 
     Each write goes to a fresh location before the catalog switches to it.
     """
     name, path = _place(spark, "ticks_cow", name, workdir)
     table = CopyOnWriteTable(spark, tick_spec(name, path))
     ticks = read_ticks(spark, tables_dir)
-    for b in range(1, COMMITS + 1):
+    for b in commit_numbers(ticks):
         table.upsert(ticks.where(F.col(COMMIT) == b))
     return as_tick_columns(table.read())
 
@@ -386,7 +391,14 @@ FROM v
 
 
 # ------------------------------------------------------------------ incremental per-venue model
-MODEL_COMMIT = "tidemark.model.last_commit"
+def model_commit(spark: SparkSession, name: str) -> int:
+    """The last commit a model has consumed.
+
+    It is part of the name of the model's folder, so the catalog moves to new
+    contents and their mark in one step and a stopped run can be repeated.
+    """
+    return int(re.search(r"/c(\d+)-[0-9a-f]+/?$", catalog.table_location(spark, name))[1])
+
 
 
 def venue_model_full(snap: DataFrame) -> DataFrame:
@@ -415,7 +427,7 @@ def advance_venue_model(
     their venue codes reach the driver. Returns False and changes nothing
     when ``target`` was already consumed.
     """
-    last = int(catalog.table_property(spark, model_name, MODEL_COMMIT) or 0)
+    last = model_commit(spark, model_name)
     if target <= last:
         return False
     in_range = (F.col(COMMIT) > last) & (F.col(COMMIT) <= target)
@@ -465,7 +477,6 @@ def advance_venue_model(
     location = fresh_path(model_path, f"c{target:06d}")
     write_new(model, location)
     catalog.register_table(spark, model_name, location, model.schema)
-    catalog.set_properties(spark, model_name, {MODEL_COMMIT: target})
     return True
 
 
@@ -489,9 +500,10 @@ def incremental_model(spark: SparkSession, tables_dir: str, name: str | None = N
     from the shared checkpoint folder instead of re-deriving them.
     """
     name, path = _place(spark, "venue_model", name, workdir)
-    tagged = tagged_for_model(read_ticks(spark, tables_dir)).checkpoint(eager=True)
+    ticks = read_ticks(spark, tables_dir)
+    tagged = tagged_for_model(ticks).checkpoint(eager=True)
     start_venue_model(spark, name, path)
-    for c in range(1, COMMITS + 1):
+    for c in commit_numbers(ticks):
         advance_venue_model(spark, name, path, tagged, c)
     return spark.table(name)
 
@@ -643,7 +655,7 @@ def bad_price_check(ticks: DataFrame, quarantine_path: str | None = None) -> Dat
     basic = upd.where(F.col("PRICE").isNull() | (F.col("PRICE") <= 0)).select(
         "SEQ", KEY, "PRICE", F.when(F.col("PRICE").isNull(), "null_price").otherwise("non_positive").alias("reason")
     )
-    rows, segments = ranked(upd.where(F.col("PRICE") > 0), [KEY], "PRICE")
+    rows, segments = ranked(upd.where(F.col("PRICE") > 0), [KEY], "PRICE", tie=["SEQ"])
     medians = value_at_rank(rows, segments, [KEY], "PRICE", lower_median_rank()).select(
         KEY, F.col("PRICE").alias("_median")
     )

@@ -1,8 +1,8 @@
 """Session helpers: where jobs keep the tables they write, and unique names.
 
 Jobs write their tables under the shared folder the cluster names in
-``spark.checkpoint.dir``. A session without that setting (a laptop or a test)
-gets a fresh private folder, which is then also used as the checkpoint folder.
+``spark.checkpoint.dir``. A local session without that setting gets
+a fresh private folder, which is then also used as the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidemark-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -74,14 +74,15 @@ def with_corrupt_field(schema: T.StructType) -> T.StructType:
 def parse_records(records: DataFrame, schema: T.StructType) -> DataFrame:
     """Add the fields of ``schema`` parsed from ``raw`` and a ``malformed`` flag.
 
-    The validity test re-parses only records whose parse reported a problem.
+    A record is well formed if it is one JSON object and nothing else. Read as
+    the content of an array, it must therefore be exactly one element.
     """
     parsed = F.from_json(F.col(RAW), with_corrupt_field(schema), {"columnNameOfCorruptRecord": CORRUPT})
     out = records.withColumn("_p", parsed)
+    alone = F.from_json(F.concat(F.lit("["), F.col(RAW), F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
     malformed = (
-        F.when(F.col(RAW).isNull(), F.lit(True))
-        .when(F.col("_p")[CORRUPT].isNull(), F.lit(False))
-        .otherwise(F.json_object_keys(F.col(RAW)).isNull())
+        F.when(F.json_object_keys(F.col(RAW)).isNull(), F.lit(True))
+        .otherwise(~F.coalesce((F.size(alone) == 1) & F.ltrim(alone[0]).startswith("{"), F.lit(False)))
     )
     return out.select(
         *[c for c in records.columns],
