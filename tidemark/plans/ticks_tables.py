@@ -372,6 +372,29 @@ FROM r JOIN u USING (BATCH_NO) JOIN tg USING (BATCH_NO)
 """
 
 
+def commit_sizes(ticks: DataFrame) -> DataFrame:
+    """Per commit: rows recorded, entries seen for the first time, and entries whose current row it changed."""
+    return tag_batches(ticks).groupBy(COMMIT).agg(
+        F.count(F.lit(1)).alias("recorded"),
+        F.count_if(F.col("tag") == "insert").alias("first_seen"),
+        F.count_if(F.col("tag") == "update").alias("changed"),
+    )
+
+
+def commit_sizes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return commit_sizes(read_ticks(spark, tables_dir))
+
+
+COMMIT_SIZES_SQL = """
+WITH r AS (SELECT ID, BATCH_NO, max(LAST_UPDATED) AS newest FROM crypto_ticks GROUP BY ID, BATCH_NO),
+s AS (SELECT *, row_number() OVER w AS nth, max(newest) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stored
+      FROM r WINDOW w AS (PARTITION BY ID ORDER BY BATCH_NO))
+SELECT BATCH_NO, count(*) AS recorded, count_if(nth = 1) AS first_seen,
+       count_if(nth > 1 AND (stored IS NULL OR coalesce(newest >= stored, false))) AS changed
+FROM s GROUP BY BATCH_NO
+"""
+
+
 def key_history(ticks: DataFrame) -> DataFrame:
     """Each stored version of each ID with the commit range in which it was current."""
     versions = history.version_history(_tagged(ticks), [KEY], COMMIT)
