@@ -79,7 +79,9 @@ class CopyOnWriteTable:
             catalog.register_table(self.spark, self.name, path, merged.schema)
             return
         touched = incoming.select(F.col(part).alias("_touched")).distinct()
-        stored = current.join(touched, current[part].eqNullSafe(touched["_touched"]), how="left_semi")
+        # Equality lets Spark skip the partitions that are not touched; the one without a value always takes part.
+        stored = current.join(touched, current[part] == touched["_touched"], how="left_semi").unionByName(
+            current.where(F.col(part).isNull()))
         merged = latest_per_key(
             stored.unionByName(incoming, allowMissingColumns=True),
             self.spec.identity + ([BUCKET] if part == BUCKET else []),

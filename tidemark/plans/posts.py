@@ -23,6 +23,7 @@ from tidemark.sources.post_files import (
     DECLARED_POST_SCHEMA,
     FULL_POST_SCHEMA,
     RAW,
+    big_id,
     int_range,
     landed_records,
     parse_records,
@@ -67,14 +68,14 @@ def file_audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_posts(files: DataFrame) -> DataFrame:
     """Parse, key and field checks over all records; one row per check."""
-    p = parse_records(landed_records(files), FULL_POST_SCHEMA)
+    p = parse_records(landed_records(files), FULL_POST_SCHEMA).withColumn("key", F.coalesce(F.col("id").cast("string"), big_id()))
     ok = ~F.col("malformed")
-    keyed = ok & F.col("id").isNotNull()
+    keyed = ok & F.col("key").isNotNull()
     a = p.agg(
         F.count_if(F.col("malformed")).alias("parse"),
-        F.count_if(ok & F.col("id").isNull()).alias("id_not_null"),
-        F.count_if(keyed & ~int_range("id")).alias("id_int_range"),
-        (F.count_if(keyed) - F.count_distinct(F.when(keyed, F.col("id")))).alias("id_unique"),
+        F.count_if(ok & F.col("key").isNull()).alias("id_not_null"),
+        F.count_if(keyed & ~F.coalesce(int_range("id"), F.lit(False))).alias("id_int_range"),
+        (F.count_if(keyed) - F.count_distinct(F.when(keyed, F.col("key")))).alias("id_unique"),
         F.count_if(ok & F.col("userId").isNull()).alias("userId_not_null"),
         F.count_if(ok & F.col("title").isNull()).alias("title_not_null"),
         F.count_if(ok & F.col("body").isNull()).alias("body_not_null"),
@@ -91,6 +92,7 @@ def validate_posts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_reason() -> F.Column:
     return (
         F.when(F.col("malformed"), F.lit("malformed"))
+        .when(big_id().isNotNull(), F.lit("id_out_of_range"))
         .when(F.col("id").isNull(), F.lit("null_id"))
         .when(~int_range("id"), F.lit("id_out_of_range"))
     )
@@ -156,6 +158,16 @@ def infer_post_schema(spark: SparkSession, records: DataFrame, staging: str, sam
     return json_scan_inferred(spark, staged, sampling_ratio).schema
 
 
+def known_types(inferred: T.StructType) -> T.StructType:
+    """The inferred fields, those of a post with the types a post has.
+
+    What a load happens to hold (a fractional id, ``tags`` that are always
+    null, a part of ``meta``) so changes no other record of it.
+    """
+    posts = {f.name: f for f in FULL_POST_SCHEMA.fields}
+    return T.StructType([posts.get(f.name, f) for f in inferred.fields if not f.name.startswith("_")])
+
+
 def canonical_posts(parsed: DataFrame, inferred: T.StructType) -> DataFrame:
     """Post fields with 64-bit integer ids, absent fields as typed nulls."""
     cols = []
@@ -172,7 +184,7 @@ def inferred_posts(spark: SparkSession, files: DataFrame, staging: str, sampling
     """Well-formed records of landed files parsed with the schema inferred from them."""
     recs = parse_records(landed_records(files), T.StructType([])).where(~F.col("malformed")).drop("malformed")
     inferred = infer_post_schema(spark, recs, staging, sampling_ratio)
-    fields = T.StructType([f for f in inferred.fields if not f.name.startswith("_")])
+    fields = known_types(inferred)
     return canonical_posts(parse_records(recs, fields).drop("malformed"), fields)
 
 
@@ -264,7 +276,7 @@ def append_posts(spark: SparkSession, name: str, location: str, files: DataFrame
     """
     recs = parse_records(landed_records(files), T.StructType([])).where(~F.col("malformed")).drop("malformed")
     inferred = infer_post_schema(spark, recs, staging)
-    fields = T.StructType([f for f in inferred.fields if not f.name.startswith("_")])
+    fields = known_types(inferred)
     parsed = parse_records(recs, fields).drop("malformed")
     base = ["id", "userId", "title", "body"]
     cols = [F.col("file_id"), F.col("position")]

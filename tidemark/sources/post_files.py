@@ -52,15 +52,17 @@ def landed_records(files: DataFrame) -> DataFrame:
     """One row per record: ``file_id``, ``landed_at``, ``position`` (1-based) and ``raw`` text.
 
     Lines are numbered as they stand in the file, blank lines included, but
-    blank lines are not records.
+    blank lines are not records. An array file that cannot be parsed is one
+    record, its whole content, which is then malformed.
     """
     lines = (
         files.where(F.col("format") == "json_lines")
         .select("file_id", "landed_at", F.posexplode(F.split(F.col("content"), r"\r?\n")).alias("pos", RAW))
         .where(~is_blank(RAW))
     )
+    array = F.coalesce(F.from_json(F.col("content"), "array<string>"), F.array("content"))
     elements = files.where(F.col("format") == "json_array").select(
-        "file_id", "landed_at", F.posexplode(F.from_json(F.col("content"), "array<string>")).alias("pos", RAW)
+        "file_id", "landed_at", F.posexplode(array).alias("pos", RAW)
     )
     return lines.unionByName(elements).select(
         "file_id", "landed_at", (F.col("pos") + F.lit(1)).cast("long").alias("position"), RAW
@@ -97,6 +99,12 @@ def valid_posts(files: DataFrame, schema: T.StructType = FULL_POST_SCHEMA) -> Da
     return p.where(~F.col("malformed") & F.col("id").isNotNull()).drop("malformed")
 
 
+def big_id() -> Column:
+    """Text of a parsed record's ``id`` if it is an integer beyond 64 bits, else null."""
+    text = F.get_json_object(F.col(RAW), "$.id")
+    return F.when(F.col("id").isNull() & text.rlike(r"^-?\d{19,}$") & text.try_cast("long").isNull(), text)
+
+
 def int_range(c: str | Column) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return c.between(INT_MIN, INT_MAX)
