@@ -4,7 +4,9 @@ Unit vectors are projected to eight dimensions by a random matrix and rounded
 to the nearest point of the E8 lattice, whose cells are close to round and so
 keep near vectors together better than a grid. A vector is filed in its own
 cell and in the neighbouring cells that it lies closest to, for several
-matrices. Vectors that share a cell are compared by their exact cosine.
+matrices. Vectors that share a cell are compared by their exact cosine. Equal
+vectors are one entry from the start, so a vector with a million copies is
+compared once.
 """
 
 from __future__ import annotations
@@ -83,13 +85,17 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     Links are counted over all rows of a component, so none between its vectors
     is missed. Vectors that are null, empty, zero or hold a null or non-finite
-    component link with nothing, nor do vectors of different length. Rows that
-    repeat an id are one vector for links. An empty table gives an empty result.
+    component link with nothing, nor do vectors of different length. Rows equal
+    in id and vector are one vector for links. An empty table gives an empty
+    result.
     """
     usable = F.expr("coalesce(forall(vector, x -> x is not null and abs(x) < double('inf')) and exists(vector, x -> x <> 0), false)")
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).withColumn(
         "usable", usable & F.col("id").isNotNull())
-    valid = rows.filter("usable").select("id", "vector")
+    same = {"hash": F.xxhash64("vector"), "check": F.xxhash64(F.lit(1), "vector")}
+    distinct = materialize(rows.filter("usable").groupBy("vector").agg(
+        F.min("id").alias("id"), F.count_distinct("id").alias("copies")), "distinct-vectors")
+    valid = distinct.select("id", "vector")
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,7 +111,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     dealt = deal_groups(members.join(shared, "cell", "left_semi"), "cell", group_rows)
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, near in compared(batches, "cell", cosine):
+        for group, near in compared(batches, "cell", cosine):
+            ids = group["id"].to_numpy()
             parent = np.arange(len(ids))
             for asking, links in near:
                 a, b = np.nonzero(links)
@@ -115,27 +122,31 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     links = (dealt.join(valid, "id").repartition("cell", "part").sortWithinPartitions("cell", "part")
              .select("cell", "part", "id", "vector", "asks").mapInArrow(stars, "a long, b long"))
-    grouped = materialize(rows.join(connected_components(links), "id", "left"), "linked-vectors")
+    grouped = materialize(distinct.join(connected_components(links), "id", "left"), "linked-vectors")
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, near in compared(batches, "component", cosine):
+        for group, near in compared(batches, "component", cosine):
+            ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
             for asking, links in near:
-                number = (links & (ids[asking][:, None] != ids)).sum(axis=1)
+                number = (links & (ids[asking][:, None] != ids)) @ copies
                 yield pa.RecordBatch.from_arrays([pa.array(ids[asking]), pa.array(number)], ["id", "n_links"])
 
-    together = deal_groups(grouped.filter("usable and component is not null").select("component", "id", "vector"),
+    together = deal_groups(grouped.filter("component is not null").select("component", "id", "copies", "vector"),
                            "component", group_rows)
     counted = (together.repartition("component", "part").sortWithinPartitions("component", "part")
-               .select("component", "part", "id", "vector", "asks").mapInArrow(counts, "id long, n_links long")
+               .select("component", "part", "id", "copies", "vector", "asks").mapInArrow(counts, "id long, n_links long")
                .groupBy("id").agg(F.max("n_links").alias("n_links")))
-    return grouped.join(counted, "id", "left").select(
-        "id", F.when(F.col("usable"), F.coalesce("n_links", F.lit(0))).otherwise(0).cast("long").alias("n_links"),
-        F.when(F.col("usable"), F.coalesce("component", "id")).otherwise(F.col("id")).alias("component"))
+    found = grouped.join(counted, "id", "left").select(
+        F.coalesce("component", "id").alias("component"),
+        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), *[c.alias(n) for n, c in same.items()])
+    named = rows.select("id", *[F.when(F.col("usable"), c).alias(n) for n, c in same.items()])
+    return named.join(found, list(same), "left").select(
+        "id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component"))
 
 
 def compared(batches: Iterator[pa.RecordBatch], group: str,
-             cosine: float) -> Iterator[tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]]:
-    """Ids of each group of vectors, with the asking positions and the positions near each of them, some at a time."""
+             cosine: float) -> Iterator[tuple[pa.Table, Iterator[tuple[np.ndarray, np.ndarray]]]]:
+    """The rows of each group of vectors, with the asking positions and the positions near each of them, some at a time."""
 
     def near(units: np.ndarray, asks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for start in range(0, len(asks), ASK_ROWS):
@@ -143,11 +154,11 @@ def compared(batches: Iterator[pa.RecordBatch], group: str,
             yield asking, units[asking] @ units.T >= cosine
 
     for rows, bounds in whole_groups(batches, [group, "part"]):
-        ids, asks = rows["id"].to_numpy(), rows["asks"].to_numpy()
+        asks = rows["asks"].to_numpy()
         for start, end in zip(bounds[:-1], bounds[1:]):
             if end - start > 1:
-                yield ids[start:end], near(units_of(rows["vector"].slice(start, end - start).combine_chunks()),
-                                           np.flatnonzero(asks[start:end]))
+                group = rows.slice(start, end - start)
+                yield group, near(units_of(group["vector"].combine_chunks()), np.flatnonzero(asks[start:end]))
 
 
 def near_vector_report(spark: SparkSession, tables_dir: str) -> DataFrame:

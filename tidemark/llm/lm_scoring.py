@@ -23,7 +23,9 @@ from tidemark.llm.words import ODD, WordHasher, Words, scramble, word_chunks
 #: Everything but blanks forms words; ASCII capitals are folded. Zero separates words, so a zero byte becomes 255, which UTF-8 lacks.
 NOT_BLANK = bytes(0 if c in b" \t\n\x0b\x0c\r" else 255 if c == 0 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 END = np.uint64(0x5851F42D4C957F2D)
-BASE, PROBES, SHARD_BITS = 2.0, 4, 8
+BASE, PROBES = 2.0, 4
+#: Fewest leading bits of a key that name its shard.
+LEAST_SHARD_BITS = 8
 FLUSH_TOKENS = 2_000_000
 
 
@@ -43,9 +45,10 @@ def bigrams(tokens: np.ndarray) -> np.ndarray:
 class CountFilter:
     """The log-frequency Bloom filter, in shards by the leading bits of a key."""
 
-    def __init__(self, bits: np.ndarray):
+    def __init__(self, bits: np.ndarray, shard_bits: int):
         self.bits = bits
-        self.shard_size = np.uint64(8 * len(bits) >> SHARD_BITS)
+        self.shift = np.uint64(64 - shard_bits)
+        self.shard_size = np.uint64(8 * len(bits) >> shard_bits)
 
     @staticmethod
     def levels(counts: np.ndarray) -> np.ndarray:
@@ -73,7 +76,7 @@ class CountFilter:
         level, open_ = np.zeros(len(keys), np.int64), np.arange(len(keys))
         while len(open_):
             some = keys[open_]
-            start = (some >> np.uint64(64 - SHARD_BITS)) * self.shard_size
+            start = (some >> self.shift) * self.shard_size
             there = np.ones(len(some), bool)
             for place in self.places(some, int(level[open_[0]]) + 1, self.shard_size):
                 at = start + place
@@ -90,18 +93,21 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word and bigram counts of many texts at a time, a row per shard."""
+def count_texts(batches: Iterator[pa.RecordBatch], shard_bits: int) -> Iterator[pa.RecordBatch]:
+    """Word and bigram counts of many texts at a time, a row for each shard that has any."""
     hasher, held, size = WordHasher(NOT_BLANK), [], 0
+    shift = np.uint64(64 - shard_bits)
 
     def shards() -> pa.RecordBatch:
+        counted = [np.unique(grams, return_counts=True)
+                   for grams in (np.concatenate(held), np.concatenate([bigrams(tokens) for tokens in held]))]
+        used = np.unique(np.concatenate([keys >> shift for keys, _ in counted]))
         columns = []
-        for grams in (np.concatenate(held), np.concatenate([bigrams(tokens) for tokens in held])):
-            keys, counts = np.unique(grams, return_counts=True)
-            cuts = np.searchsorted(keys >> np.uint64(64 - SHARD_BITS), np.arange(1, 1 << SHARD_BITS))
+        for keys, counts in counted:
+            cuts = np.searchsorted(keys >> shift, used[1:])
             for values in (keys, counts.astype(np.uint32)):
                 columns.append(pa.array([part.tobytes() for part in np.split(values, cuts)], pa.binary()))
-        return pa.RecordBatch.from_arrays([pa.array(np.arange(1 << SHARD_BITS)), *columns], PARTS)
+        return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int64)), *columns], PARTS)
 
     for batch in batches:
         for words in word_chunks(batch.column(0), hasher, b" "):
@@ -142,7 +148,7 @@ def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", filter_bytes: int = 1 << 26,
-                bits_per_entry: int = 10, common_words: int = 500_000, weight: float = 1.0) -> DataFrame:
+                bits_per_entry: int = 10, common_words: int = 500_000, weight: float = 1.0, shard_text: int = 16 << 20) -> DataFrame:
     """``id, training, n_tokens, n_known, train_tokens, base_score, score`` per row of ``docs``.
 
     Learns from the rows where ``training`` holds (null counts as false).
@@ -159,6 +165,9 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         common_words: how many of the most frequent words are sent to the
             workers with exact counts. The others are joined by word; none of
             them is frequent enough to burden one task.
+        shard_text: about how many bytes of training text stand behind one shard
+            of the counts. Shards are merged one at a time, so this bounds the
+            memory of a task while the number of shards grows with the corpus.
 
     A null or empty text has one token, its end. Rows that repeat an id each
     get a row. An empty table gives an empty result.
@@ -166,10 +175,13 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text_col).alias("text"))
     kinds = "shard long, words binary, word_counts binary, pairs binary, pair_counts binary"
-    merged = materialize(rows.filter("training").select("text").mapInArrow(count_texts, kinds).repartition("shard")
+    learned = rows.filter("training").select("text")
+    text_bytes = learned.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    shard_bits = max(LEAST_SHARD_BITS, (text_bytes // shard_text).bit_length())
+    merged = materialize(learned.mapInArrow(lambda batches: count_texts(batches, shard_bits), kinds).repartition("shard")
                          .sortWithinPartitions("shard").mapInArrow(merge_counts, kinds + ", entries long"), "ngram-counts")
     entries = merged.agg(F.sum("entries")).first()[0] or 0
-    size = min(filter_bytes * 8, max(1 << 16, 1 << (entries * bits_per_entry).bit_length())) >> SHARD_BITS
+    size = min(filter_bytes * 8, max(1 << 8 + shard_bits, 1 << (entries * bits_per_entry).bit_length())) >> shard_bits
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,7 +190,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                 every = np.concatenate([CountFilter.levels(np.frombuffer(counts, np.int64)), np.frombuffer(levels, np.uint8)])
                 yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([CountFilter.shard(keys, every, size)])], ["shard", "bits"])
 
-    bits = np.zeros((1 << SHARD_BITS, size // 8), np.uint8)
+    bits = np.zeros((1 << shard_bits, size // 8), np.uint8)
     for row in merged.select(PARTS).mapInArrow(fill, "shard long, bits binary").collect():
         bits[row["shard"]] = np.frombuffer(row["bits"], np.uint8)
 
@@ -195,7 +207,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     common = words.filter(F.col("count") >= least).toArrow()
     known, counts = common["word"].to_numpy().view(np.uint64), common["count"].to_numpy()
     order = np.argsort(known)
-    model = spark.sparkContext.broadcast((bits.ravel(), known[order], counts[order], tokens, tokens + 0.5 * (distinct + 1), weight))
+    model = spark.sparkContext.broadcast((bits.ravel(), shard_bits, known[order], counts[order], tokens + 0.5 * (distinct + 1), weight))
     scored = materialize(rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
         lambda batches: scores(batches, model.value),
         "id long, training boolean, row long, n_tokens long, known long, base double, score double, rare array<long>"), "text-scores")
@@ -209,8 +221,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
 def scores(batches: Iterator[pa.RecordBatch], model: tuple) -> Iterator[pa.RecordBatch]:
     """Both scores of each text; words without an exact count here are returned in ``rare``."""
-    bits, known, counts, total, mass, weight = model
-    seen, hasher = CountFilter(bits), WordHasher(NOT_BLANK)
+    bits, shard_bits, known, counts, mass, weight = model
+    seen, hasher = CountFilter(bits, shard_bits), WordHasher(NOT_BLANK)
     for batch in batches:
         parts = []
         for words in word_chunks(batch.column("text"), hasher, b" "):
