@@ -84,6 +84,11 @@ def test_jdbc_round_trip_and_pushdown(spark):
     plan = inc._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(INGESTED_AT" in plan
     assert inc.count() == src.where(F.col("INGESTED_AT") >= F.lit(since)).count()
+    # New rows lie in the last batches only, and are still shared by all range scans.
+    spread = jdbc_incremental(
+        spark, url, operational.TICKS_TABLE, "INGESTED_AT", since, driver=DERBY, split="BATCH_NO", partitions=3)
+    assert spread.count() == inc.count()
+    assert spread.select(F.spark_partition_id()).distinct().count() == 3
     split = jdbc_scan(spark, url, operational.TICKS_TABLE, driver=DERBY, split="SEQ", partitions=4)
     assert split.rdd.getNumPartitions() == 4 and split.count() == src.count()
     # appending the same input again doubles every row
