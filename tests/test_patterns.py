@@ -17,6 +17,7 @@ CASES = [
     (ticks_tables.commit_sizes_report, ticks_tables.COMMIT_SIZES_SQL),
     (posts_changes.change_feed_report, posts_changes.CHANGE_FEED_SQL),
     (posts_changes.keyed_by_day, posts_changes.KEYED_BY_DAY_SQL),
+    (posts_changes.schema_drift_report, posts_changes.SCHEMA_DRIFT_SQL),
 ]
 
 
@@ -43,3 +44,12 @@ def test_posts_move_to_the_day_they_were_sent_again(spark, tmp_path):
     for part in (files.where(F.col("landed_at") < cut), files.where(F.col("landed_at") >= cut)):
         table = posts_changes.upsert_by_landing_day(spark, part, "posts_moved", str(tmp_path))
     assert_same(table, posts_changes.KEYED_BY_DAY_SQL, tables_dir("sf0.001"))
+
+
+def test_fields_are_named_by_path_with_their_json_type(spark):
+    line = '{"id": 1, "x": 1.0, "y": 12345678901234567890, "title": null, "a": {"b": {"c": [1]}}}'
+    files = spark.createDataFrame([(1, dt.datetime(2024, 3, 1), "json_lines", line + '\n{"id": "1"}\n{"id": ')],
+                                  "file_id long, landed_at timestamp, format string, content string")
+    got = {(r.field, r.type): r.declared for r in posts_changes.schema_drift(files).collect()}
+    assert got == {("id", "integer"): True, ("id", "string"): False, ("x", "fraction"): False, ("y", "integer"): False,
+                   ("title", "null"): True, ("a", "object"): False, ("a.b", "object"): False, ("a.b.c", "array"): False}

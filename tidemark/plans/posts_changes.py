@@ -1,4 +1,4 @@
-"""How stored posts change as files land: a feed of every change, and a table that follows the landing date."""
+"""How posts change as files land: a feed of every change, a table that follows the landing date, and the fields found."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from tidemark.operators.keyed import latest_per_key, record_key
 from tidemark.plans.posts import LANDING_ORDER, POST_COLUMNS, POST_RECORDS_SQL, SOURCE_COLUMNS
 from tidemark.session import fresh_path, unique_name, workspace
 from tidemark.sources.files import partitioned_write
-from tidemark.sources.post_files import valid_posts
+from tidemark.sources.post_files import DECLARED_POST_SCHEMA, RAW, landed_records, parse_records, valid_posts
 from tidemark.sources.tables import read_post_files
 
 VERSION = ["userId", "title", "body", "tags", "meta"]
@@ -86,3 +86,56 @@ SELECT CAST(id AS VARCHAR) AS _record_key, 'landed_day=' || CAST(landed_day AS V
        id, userId, title, body, tags, meta, landed_day
 FROM ordered WHERE rn = 1
 """
+
+
+# ---------------------------------------------------------------- fields found
+def schema_drift(files: DataFrame) -> DataFrame:
+    """Every field and JSON type that landed records hold, since when, and whether the declared schema covers it.
+
+    Fields inside an object are named by their path; arrays are not opened.
+    Counts are combined per file first, so a field that all records have is
+    never gathered. Each level of nesting is one more pass over the files.
+    """
+    spark = files.sparkSession
+    records = parse_records(landed_records(files), DECLARED_POST_SCHEMA).where(~F.col("malformed"))
+    objects = records.select("file_id", "landed_at", F.lit("").alias("prefix"), F.try_parse_json(RAW).alias("object"))
+    levels = None
+    while levels is None or not objects.isEmpty():
+        kind = F.schema_of_variant("value")
+        level = objects.lateralJoin(spark.tvf.variant_explode(F.col("object").outer())).select(
+            "file_id", "landed_at", F.concat("prefix", "key").alias("field"), "value",
+            F.when(kind.rlike(r"^BIGINT|^DECIMAL\((19|[23]\d),0\)"), "integer").when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), "fraction")
+            .when(kind == "VOID", "null").otherwise(F.lower(F.regexp_extract(kind, "^[A-Z]+", 0))).alias("type"))
+        found = level.select("file_id", "landed_at", "field", "type")
+        levels = found if levels is None else levels.unionByName(found)
+        objects = level.where("type = 'object'").select(
+            "file_id", "landed_at", F.concat("field", F.lit(".")).alias("prefix"), F.col("value").alias("object"))
+    landing = F.struct("landed_at", "file_id")
+    declared = F.concat_ws(" ", "field", "type").isin(
+        [f"{f.name} {t}" for f in DECLARED_POST_SCHEMA
+         for t in ("null", "string" if f.dataType.typeName() == "string" else "integer")])
+    return (levels.groupBy("field", "type", "file_id", "landed_at").agg(F.count("*").alias("n"))
+            .groupBy("field", "type").agg(F.sum("n").alias("records"), F.min_by("file_id", landing).alias("first_file"),
+                                          F.max_by("file_id", landing).alias("last_file"))
+            .withColumn("declared", declared))
+
+
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return schema_drift(read_post_files(spark, tables_dir))
+
+
+SCHEMA_DRIFT_SQL = "WITH " + POST_RECORDS_SQL + """,
+outer_fields AS (SELECT file_id, landed_at, raw, unnest(json_keys(raw)) AS field FROM posts WHERE NOT malformed),
+inner_fields AS (SELECT file_id, landed_at, raw, unnest(json_keys(raw, '$.meta')) AS field
+                 FROM posts WHERE NOT malformed AND json_type(raw, '$.meta') = 'OBJECT'),
+found AS (SELECT file_id, landed_at, field, json_type(raw, '$."' || field || '"') AS kind FROM outer_fields
+          UNION ALL
+          SELECT file_id, landed_at, 'meta.' || field, json_type(raw, '$.meta."' || field || '"') FROM inner_fields),
+typed AS (SELECT *, CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer'
+                              WHEN 'DOUBLE' THEN 'fraction' ELSE lower(kind) END AS type FROM found)
+SELECT field, type, count(*) AS records, arg_min(file_id, (landed_at, file_id)) AS first_file,
+       arg_max(file_id, (landed_at, file_id)) AS last_file,
+       (field IN ('userId', 'id') AND type IN ('integer', 'null'))
+       OR (field IN ('title', 'body') AND type IN ('string', 'null')) AS declared
+FROM typed GROUP BY field, type
+"""
