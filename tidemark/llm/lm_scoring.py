@@ -2,9 +2,9 @@
 
 An n-gram seen ``c`` times is put into the filter once for each level from 1 to
 ``1 + log(c)``. To read a count back, levels are probed upwards until one is
-missing. The filter has a bounded size however many n-grams there are, so it
-can be sent to every worker; what grows with the corpus is counted and merged
-in shards.
+missing. N-grams are counted and merged in shards. The filter grows with their
+number, so that its error does not; workers get it as files, each with a block
+of shards, and hold one block at a time.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,12 +45,38 @@ def bigrams(tokens: np.ndarray) -> np.ndarray:
 
 
 class CountFilter:
-    """The log-frequency Bloom filter, in shards by the leading bits of a key."""
+    """The log-frequency Bloom filter, in shards by the leading bits of a key.
 
-    def __init__(self, bits: np.ndarray, shard_bits: int):
-        self.bits = bits
-        self.shift = np.uint64(64 - shard_bits)
-        self.shard_size = np.uint64(8 * len(bits) >> shard_bits)
+    Its files hold some shards each. As many as fit ``block_bytes``, but at
+    least one, are in memory at a time.
+    """
+
+    def __init__(self, files: list[str], shard_bits: int, shard_size: int, block_bytes: int):
+        self.shards, self.shift = 1 << shard_bits, np.uint64(64 - shard_bits)
+        self.shard_size, self.loaded = np.uint64(shard_size), None
+        self.blocks, room = [], 0
+        for name in files:
+            count = pq.read_metadata(SparkFiles.get(name)).num_rows
+            room -= count * shard_size // 8
+            if room < 0:
+                self.blocks.append([])
+                room = block_bytes - count * shard_size // 8
+            if count:
+                self.blocks[-1].append((name, count))
+
+    def load(self, block: list[tuple[str, int]]) -> None:
+        """Hold the shards of a block instead of those held before; ``rows`` tells where each is, or -1."""
+        if block is not self.loaded:
+            self.bits, at = None, 0
+            self.rows = np.full(self.shards, -1)
+            bits = np.empty((sum(count for _, count in block), int(self.shard_size) // 8), np.uint8)
+            for name, _ in block:
+                # Read a few rows at a time, so that the block is in memory only once.
+                for batch in pq.ParquetFile(SparkFiles.get(name), buffer_size=1 << 20).iter_batches(batch_size=4):
+                    for shard, own in zip(*(column.to_pylist() for column in batch.columns)):
+                        self.rows[shard], bits[at] = at, np.frombuffer(own, np.uint8)
+                        at += 1
+            self.bits, self.loaded = bits.ravel(), block
 
     @staticmethod
     def levels(counts: np.ndarray) -> np.ndarray:
@@ -71,19 +99,30 @@ class CountFilter:
                 bits[place] = True
         return np.packbits(bits, bitorder="little").tobytes()
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Middle of the range of counts that each key's level stands for; 0 for a key that was never put in."""
-        level, open_ = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        while len(open_):
-            some = keys[open_]
-            start = (some >> self.shift) * self.shard_size
-            there = np.ones(len(some), bool)
-            for place in self.places(some, int(level[open_[0]]) + 1, self.shard_size):
-                at = start + place
-                there &= (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            open_ = open_[there]
-            level[open_] += 1
-        return np.where(level > 0, (BASE ** (level - 1) + BASE ** level - 1) / 2, 0)
+    def find_levels(self, asked: list[np.ndarray]) -> list[np.ndarray]:
+        """Level of every key in each array, 0 for a key that was never put in; every block is loaded once for all of them."""
+        found = [np.zeros(len(keys), np.uint8) for keys in asked]
+        for block in self.blocks:
+            self.load(block)
+            for keys, level in zip(asked, found):
+                rows = self.rows[keys >> self.shift]
+                open_, number = np.flatnonzero(rows >= 0), 0
+                while len(open_):
+                    some, number = keys[open_], number + 1
+                    start = rows[open_].astype(np.uint64) * self.shard_size
+                    there = np.ones(len(some), bool)
+                    for place in self.places(some, number, self.shard_size):
+                        at = start + place
+                        there &= (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                    open_ = open_[there]
+                    level[open_] = number
+        return found
+
+    @staticmethod
+    def counts(levels: np.ndarray) -> np.ndarray:
+        """Middle of the range of counts that each level stands for."""
+        power = BASE ** levels.astype(np.float64)
+        return np.where(levels > 0, (power / BASE + power - 1) / 2, 0)
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +186,7 @@ def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["word", "count"])
 
 
-def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", filter_bytes: int = 1 << 26,
+def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 1 << 26,
                 bits_per_entry: int = 10, common_words: int = 500_000, weight: float = 1.0, shard_text: int = 16 << 20) -> DataFrame:
     """``id, training, n_tokens, n_known, train_tokens, base_score, score`` per row of ``docs``.
 
@@ -159,9 +198,9 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     the filter.
 
     Args:
-        filter_bytes: most that the filter may take. Below that it has
-            ``bits_per_entry``; a larger corpus shares the same bits, and more
-            n-grams are then mistaken for seen ones.
+        block_bytes: about how much of the filter a task holds at a time. A
+            larger filter is read in several blocks; the scores do not depend on it.
+        bits_per_entry: least bits of the filter for each level of an n-gram.
         common_words: how many of the most frequent words are sent to the
             workers with exact counts. The others are joined by word; none of
             them is frequent enough to burden one task.
@@ -181,7 +220,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     merged = materialize(learned.mapInArrow(lambda batches: count_texts(batches, shard_bits), kinds).repartition("shard")
                          .sortWithinPartitions("shard").mapInArrow(merge_counts, kinds + ", entries long"), "ngram-counts")
     entries = merged.agg(F.sum("entries")).first()[0] or 0
-    size = min(filter_bytes * 8, max(1 << 8 + shard_bits, 1 << (entries * bits_per_entry).bit_length())) >> shard_bits
+    size = max(1 << 8 + shard_bits, 1 << (entries * bits_per_entry).bit_length()) >> shard_bits
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,9 +229,10 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                 every = np.concatenate([CountFilter.levels(np.frombuffer(counts, np.int64)), np.frombuffer(levels, np.uint8)])
                 yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([CountFilter.shard(keys, every, size)])], ["shard", "bits"])
 
-    bits = np.zeros((1 << shard_bits, size // 8), np.uint8)
-    for row in merged.select(PARTS).mapInArrow(fill, "shard long, bits binary").collect():
-        bits[row["shard"]] = np.frombuffer(row["bits"], np.uint8)
+    files = materialize(merged.select(PARTS).mapInArrow(fill, "shard long, bits binary"), "ngram-filter").inputFiles()
+    for file in files:
+        spark.sparkContext.addFile(file)
+    names = [file.rsplit("/", 1)[-1] for file in files]
 
     words = materialize(merged.select("words", "word_counts").mapInArrow(count_rows, "word long, count long"), "word-counts")
     scale = F.floor(4 * F.log2("count")).alias("scale")
@@ -207,7 +247,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     common = words.filter(F.col("count") >= least).toArrow()
     known, counts = common["word"].to_numpy().view(np.uint64), common["count"].to_numpy()
     order = np.argsort(known)
-    model = spark.sparkContext.broadcast((bits.ravel(), shard_bits, known[order], counts[order], tokens + 0.5 * (distinct + 1), weight))
+    model = spark.sparkContext.broadcast(((names, shard_bits, size, block_bytes), known[order], counts[order], tokens + 0.5 * (distinct + 1), weight))
     scored = materialize(rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
         lambda batches: scores(batches, model.value),
         "id long, training boolean, row long, n_tokens long, known long, base double, score double, rare array<long>"), "text-scores")
@@ -221,25 +261,42 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
 def scores(batches: Iterator[pa.RecordBatch], model: tuple) -> Iterator[pa.RecordBatch]:
     """Both scores of each text; words without an exact count here are returned in ``rare``."""
-    bits, shard_bits, known, counts, mass, weight = model
-    seen, hasher = CountFilter(bits, shard_bits), WordHasher(NOT_BLANK)
-    for batch in batches:
-        parts = []
-        for words in word_chunks(batch.column("text"), hasher, b" "):
-            tokens, texts = token_sequence(words)
-            number = len(words.bounds) - 1
-            distinct, where = np.unique(tokens, return_inverse=True)
-            at = np.minimum(np.searchsorted(known, distinct), max(0, len(known) - 1))
-            exact = known[at] == distinct if len(known) else np.zeros(len(distinct), bool)
+    filed, known, counts, mass, weight = model
+    seen, hasher = CountFilter(*filed), WordHasher(NOT_BLANK)
+    # A single block is never loaded again, so there is no need to gather texts for it.
+    enough = FLUSH_TOKENS if len(seen.blocks) > 1 else 1
+
+    def asked(words: Words) -> tuple[np.ndarray, ...]:
+        tokens, _ = token_sequence(words)
+        keys, where = np.unique(tokens, return_inverse=True)
+        return np.diff(words.bounds) + 1, keys, where.astype(np.int32), bigrams(tokens)
+
+    def scored(held: list[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+        levels = seen.find_levels([keys for _, keys, _, _ in held] + [pairs for *_, pairs in held])
+        for (lengths, keys, where, _), own, both in zip(held, levels, levels[len(held):]):
+            number = len(lengths)
+            texts = np.repeat(np.arange(number), lengths)
+            at = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
+            exact = known[at] == keys if len(known) else np.zeros(len(keys), bool)
             base = np.where(exact, np.log10(((counts[at] if len(known) else 0) + 0.5) / mass), 0)
-            word_count = seen.counts(distinct)[where]
-            before = np.concatenate([[0.0], word_count[:-1]])
-            before[0] = seen.counts(np.array([END]))[0]
-            chance = (seen.counts(bigrams(tokens)) + weight * (word_count + 0.5) / mass) / (before + weight)
+            word_count = seen.counts(own)[where]
+            # The last token is an end, which also comes before the first.
+            before = np.roll(word_count, 1)
+            chance = (seen.counts(both) + weight * (word_count + 0.5) / mass) / (before + weight)
             rare = ~exact[where]
-            parts.append((np.bincount(texts, minlength=number), np.bincount(texts, exact[where], number).astype(np.int64),
-                          np.bincount(texts, base[where], number), np.bincount(texts, np.log10(np.minimum(chance, 1)), number),
-                          np.bincount(texts[rare], minlength=number), tokens[rare].view(np.int64)))
+            yield (np.bincount(texts, minlength=number), np.bincount(texts, exact[where], number).astype(np.int64),
+                   np.bincount(texts, base[where], number), np.bincount(texts, np.log10(np.minimum(chance, 1)), number),
+                   np.bincount(texts[rare], minlength=number), keys[where[rare]].view(np.int64))
+
+    for batch in batches:
+        parts, held, size = [], [], 0
+        for words in word_chunks(batch.column("text"), hasher, b" "):
+            held.append(asked(words))
+            size += len(held[-1][-1])
+            if size >= enough:
+                parts += scored(held)
+                held, size = [], 0
+        parts += scored(held)
         columns = [np.concatenate(part) for part in zip(*parts)]
         offsets = np.concatenate([[0], np.cumsum(columns[4])]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
