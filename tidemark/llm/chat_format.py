@@ -5,10 +5,10 @@ The template is a small grammar::
     conversation := turn*
     turn         := "<s>" role newline text "</s>"
 
-A deterministic parser reads rendered text back. Each turn is rendered as it
-is, parsed and compared with its source; where that differs, because the text
-holds control strings, those are escaped with a backslash behind their first
-character and the turn is compared again. A control string that already has
+Control strings in a turn are escaped with a backslash behind their first
+character, so that no text can forge a turn mark. A deterministic parser reads
+rendered text back; a turn stays as it is only if it has no control string and
+is read back equal to its source. A control string that already has
 backslashes there gets one more, so that taking one away restores any text and
 texts without control strings stay untouched.
 """
@@ -70,7 +70,8 @@ def format_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: st
     plain = render(F.col("role"), F.col("text"))
     back = parse(F.col("plain"))
     first = F.try_element_at("back", F.lit(1))
-    same = (F.size("back") == 1) & (first["role"] == F.col("role")) & (first["text"] == F.col("text"))
+    clean = ~F.col("role").rlike(CONTROL) & ~F.col("text").rlike(CONTROL)
+    same = clean & (F.size("back") == 1) & (first["role"] == F.col("role")) & (first["text"] == F.col("text"))
     rendered = source.withColumn("plain", plain).withColumn("back", back).withColumn(
         "done", F.when(same, F.col("plain"))
         .otherwise(render(escape(F.col("role")), escape(F.col("text")))))
