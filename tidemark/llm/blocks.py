@@ -28,6 +28,22 @@ def deal_groups(members: DataFrame, group: str, limit: int) -> DataFrame:
             .withColumn("asks", F.col("part") == F.col("own")).drop("parts", "own"))
 
 
+def deal_pairs(members: DataFrame, group: str, limit: int) -> DataFrame:
+    """Add ``block``, ``low`` and ``high`` so that each (group, low, high) can be compared apart.
+
+    The rows of a group are dealt into blocks of about ``limit``. Every two
+    blocks meet in one part, named by their numbers, and every block meets
+    itself in one. So no part holds more than two blocks, however large the
+    group is. ``members`` is read twice and should be a written table.
+    """
+    large = (members.groupBy(group).count().filter(F.col("count") > limit)
+             .select(group, F.ceil(F.col("count") / limit).cast("int").alias("parts")))
+    dealt = members.join(large, group, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    return (dealt.withColumn("block", F.pmod(F.xxhash64(*members.columns), F.col("parts")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("parts", "other"))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Batches sorted by ``keys``, recut so that no group spans two tables, with the bounds of the groups in each."""
     held: list[pa.RecordBatch] = []

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.blocks import deal_groups, whole_groups
+from tidemark.llm.blocks import deal_pairs, whole_groups
 from tidemark.llm.components import connected_components, local_components
 from tidemark.llm.storage import materialize, table
 
@@ -81,7 +81,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         cosine: least cosine of linked vectors, in double precision.
         tables, probes, cell: random matrices, neighbouring cells tried in each, and size of the cells. More
             tables and probes find more of the links near the threshold.
-        group_rows: rows of a cell or component that ask in one task; larger ones are shared out.
+        group_rows: rows in a block of a cell or component; a task compares two blocks of a larger one at a time.
 
     Links are counted over all rows of a component, so none between its vectors
     is missed. Vectors that are null, empty, zero or hold a null or non-finite
@@ -108,34 +108,40 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     members = materialize(valid.mapInArrow(filed, "id long, cell long").distinct(), "cells")
     shared = members.groupBy("cell").count().filter("count > 1").select("cell")
-    dealt = deal_groups(members.join(shared, "cell", "left_semi"), "cell", group_rows)
+    dealt = deal_pairs(members.join(shared, "cell", "left_semi"), "cell", group_rows)
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, near in compared(batches, "cell", cosine):
             ids = group["id"].to_numpy()
             parent = np.arange(len(ids))
-            for asking, links in near:
+            for asking, asked, links in near:
                 a, b = np.nonzero(links)
-                parent = local_components(parent, asking[a], b)
+                parent = local_components(parent, asking[a], asked[b])
             linked = np.flatnonzero(parent != np.arange(len(ids)))
             yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[parent[linked]])], ["a", "b"])
 
-    links = (dealt.join(valid, "id").repartition("cell", "part").sortWithinPartitions("cell", "part")
-             .select("cell", "part", "id", "vector", "asks").mapInArrow(stars, "a long, b long"))
+    links = (dealt.join(valid, "id").repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high")
+             .select("cell", "low", "high", "block", "id", "vector").mapInArrow(stars, "a long, b long"))
     grouped = materialize(distinct.join(connected_components(links), "id", "left"), "linked-vectors")
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, near in compared(batches, "component", cosine):
             ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
-            for asking, links in near:
-                number = (links & (ids[asking][:, None] != ids)) @ copies
-                yield pa.RecordBatch.from_arrays([pa.array(ids[asking]), pa.array(number)], ["id", "n_links"])
-
-    together = deal_groups(grouped.filter("component is not null").select("component", "id", "copies", "vector"),
-                           "component", group_rows)
-    counted = (together.repartition("component", "part").sortWithinPartitions("component", "part")
-               .select("component", "part", "id", "copies", "vector", "asks").mapInArrow(counts, "id long, n_links long")
-               .groupBy("id").agg(F.max("n_links").alias("n_links")))
+            number = np.zeros(len(ids), np.int64)
+            across = group["low"][0] != group["high"][0]
+            for asking, asked, links in near:
+                links &= ids[asking][:, None] != ids[asked]
+                number[asking] += links @ copies[asked]
+                if across:
+                    number[asked] += copies[asking] @ links
+            yield pa.RecordBatch.from_arrays([pa.array(ids), group["row"].combine_chunks(), pa.array(number)], ["id", "row", "n_links"])
+
+    together = deal_pairs(grouped.filter("component is not null").select(
+        "component", "id", same["hash"].alias("row"), "copies", "vector"), "component", group_rows)
+    counted = (together.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high")
+               .select("component", "low", "high", "block", "id", "row", "copies", "vector")
+               .mapInArrow(counts, "id long, row long, n_links long")
+               .groupBy("id", "row").agg(F.sum("n_links").alias("n_links")).groupBy("id").agg(F.max("n_links").alias("n_links")))
     found = grouped.join(counted, "id", "left").select(
         F.coalesce("component", "id").alias("component"),
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), *[c.alias(n) for n, c in same.items()])
@@ -145,20 +151,22 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
 
 def compared(batches: Iterator[pa.RecordBatch], group: str,
-             cosine: float) -> Iterator[tuple[pa.Table, Iterator[tuple[np.ndarray, np.ndarray]]]]:
-    """The rows of each group of vectors, with the asking positions and the positions near each of them, some at a time."""
+             cosine: float) -> Iterator[tuple[pa.Table, Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]]:
+    """The rows of each part, with some positions of one block, those of the other, and which of them are near each other."""
 
-    def near(units: np.ndarray, asks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def near(units: np.ndarray, asks: np.ndarray, asked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        others = units[asked].T
         for start in range(0, len(asks), ASK_ROWS):
             asking = asks[start:start + ASK_ROWS]
-            yield asking, units[asking] @ units.T >= cosine
+            yield asking, asked, units[asking] @ others >= cosine
 
-    for rows, bounds in whole_groups(batches, [group, "part"]):
-        asks = rows["asks"].to_numpy()
+    for rows, bounds in whole_groups(batches, [group, "low", "high"]):
+        low, high, block = (rows[name].to_numpy() for name in ("low", "high", "block"))
         for start, end in zip(bounds[:-1], bounds[1:]):
             if end - start > 1:
-                group = rows.slice(start, end - start)
-                yield group, near(units_of(group["vector"].combine_chunks()), np.flatnonzero(asks[start:end]))
+                part = rows.slice(start, end - start)
+                yield part, near(units_of(part["vector"].combine_chunks()), np.flatnonzero(block[start:end] == low[start]),
+                                 np.flatnonzero(block[start:end] == high[start]))
 
 
 def near_vector_report(spark: SparkSession, tables_dir: str) -> DataFrame:
