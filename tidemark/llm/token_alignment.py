@@ -29,8 +29,8 @@ from tidemark.llm.storage import materialize, table
 
 #: How byte-level vocabularies of this family divide a text before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Tokens aligned at a time, and pairs of ids that a task holds at a time.
-SLICE_TOKENS, BLOCK_PAIRS = 1 << 20, 8_000_000
+#: Tokens aligned at a time (few enough for a processor's cache), and pairs of ids that a task holds at a time.
+SLICE_TOKENS, BLOCK_PAIRS = 1 << 17, 8_000_000
 ROWS = "id long, first array<int>, second array<int>"
 
 
@@ -104,11 +104,11 @@ class Side:
         self.ends = np.cumsum(lengths[self.ids])
 
 
-def sides(batches: Iterator[pa.RecordBatch], first: str, second: str) -> Iterator[tuple[pa.Array, Side, Side]]:
-    """Row ids and both sides of about a million tokens at a time."""
+def sides(batches: Iterator[pa.RecordBatch], first: str, second: str, most: int = SLICE_TOKENS) -> Iterator[tuple[pa.Array, Side, Side]]:
+    """Row ids and both sides of about ``most`` tokens at a time, or of one longer text."""
     lengths = [np.array([len(token) for token in v.spelled], np.int64) for v in (byte_level(first), word_pieces(second))]
     for batch in batches:
-        part = batch.column(1).offsets.to_numpy()[:-1] // SLICE_TOKENS
+        part = batch.column(1).offsets.to_numpy()[:-1] // most
         cuts = np.flatnonzero(part[1:] != part[:-1]) + 1
         for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
             if end > start:
@@ -148,8 +148,12 @@ def links(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray]:
     Between two neighbouring ends of either side lies one token of each, and no
     other place has the same two.
     """
-    ends = np.union1d(a.ends, b.ends)
-    return np.searchsorted(a.ends, ends), np.searchsorted(b.ends, ends)
+    ends = np.concatenate([a.ends, b.ends])
+    order = np.argsort(ends, kind="stable")
+    ends, from_a = ends[order], order < len(a.ends)
+    first = np.flatnonzero(np.append(True, ends[1:] != ends[:-1])) if len(ends) else order
+    before = (np.cumsum(from_a) - from_a)[first]
+    return before, first - before
 
 
 def pair_counts(tokens: DataFrame, first: str, second: str) -> DataFrame:
@@ -229,7 +233,8 @@ def align(docs: DataFrame, first: str | None = None, second: str | None = None,
         most = max(size, len(byte_level(first).spelled))
         names = [f"{i}{mark}" for mark in ",|;" for i in range(most)]
         read = lru_cache(1)(read_pairs)
-        for ids, a, b in sides(batches, first, second):
+        # With several blocks more texts look up each one that is read.
+        for ids, a, b in sides(batches, first, second, SLICE_TOKENS * len(files)):
             cuts = shared_cuts(a, b)
             at, to = links(a, b)
             row = np.searchsorted(a.bounds, at, "right") - 1
