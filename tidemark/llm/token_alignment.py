@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, lru_cache
@@ -31,7 +32,6 @@ from tidemark.llm.storage import materialize, table
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Tokens aligned at a time (few enough for a processor's cache), and pairs of ids that a task holds at a time.
 SLICE_TOKENS, BLOCK_PAIRS = 1 << 17, 8_000_000
-ROWS = "id long, first array<int>, second array<int>"
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,11 @@ class Vocabulary:
     encode: Callable[[str], list[int]]
     spelled: list[bytes]
 
+    @property
+    def width(self) -> str:
+        """Type code of the integers that hold an id: two bytes where they suffice."""
+        return "H" if len(self.spelled) <= 1 << 16 else "I"
+
     def tokens(self, text: str, spells: bytes) -> list[int]:
         """Ids of ``text``, or none if they do not spell the expected bytes."""
         ids = self.encode(text)
@@ -73,47 +78,52 @@ def word_pieces(path: str) -> Vocabulary:
     return Vocabulary(model.encode, spelled)
 
 
-def lists(rows: list[list[int]]) -> pa.ListArray:
-    return pa.array(rows, pa.list_(pa.int32()))
-
-
 def encoded(docs: DataFrame, first: str, second: str, id_col: str, text_col: str) -> DataFrame:
-    """Ids of every text in both vocabularies; none in either if they do not spell the text after a space."""
+    """``(id, first, second)``: each text's ids in both vocabularies as packed integers.
+
+    A text has none in either if they do not spell it after a space.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, two = byte_level(first), word_pieces(second)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = []
-                for text in batch.column(1).slice(start, 500).to_pylist():
-                    spells = f" {text}".encode()
-                    pair = (one.tokens(f" {text}", spells), two.tokens(text, spells)) if text else ([], [])
-                    rows.append(pair if all(pair) else ([], []))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, 500), *(lists(list(side)) for side in zip(*rows))], ["id", "first", "second"])
+            packed = []
+            for text in batch.column(1):
+                text = text.as_py() or ""
+                spells = f" {text}".encode()
+                pair = (one.tokens(f" {text}", spells), two.tokens(text, spells)) if text else ([], [])
+                packed.append([array(v.width, ids if all(pair) else []).tobytes() for v, ids in zip((one, two), pair)])
+            firsts, seconds = zip(*packed) if packed else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(firsts, pa.binary()), pa.array(seconds, pa.binary())], ["id", "first", "second"])
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(encode, ROWS)
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(encode, "id long, first binary, second binary")
 
 
 class Side:
     """Tokens of some texts in one vocabulary: ids, the end byte of each, and where each text starts."""
 
-    def __init__(self, column: pa.ListArray, lengths: np.ndarray):
-        offsets = column.offsets.to_numpy()
-        self.ids, self.bounds = column.flatten().to_numpy(), (offsets - offsets[0]).astype(np.int64)
+    def __init__(self, packed: pa.Array, width: str, lengths: np.ndarray):
+        offsets = byte_offsets(packed)
+        whole = np.frombuffer(packed.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+        self.ids, self.bounds = whole.view(width), (offsets - offsets[0]) // np.dtype(width).itemsize
         self.ends = np.cumsum(lengths[self.ids])
 
 
+def byte_offsets(packed: pa.Array) -> np.ndarray:
+    """Where each value of a binary column starts in its buffer, and where the last one ends."""
+    return np.frombuffer(packed.buffers()[1], np.int32)[packed.offset:packed.offset + len(packed) + 1].astype(np.int64)
+
+
 def sides(batches: Iterator[pa.RecordBatch], first: str, second: str, most: int = SLICE_TOKENS) -> Iterator[tuple[pa.Array, Side, Side]]:
     """Row ids and both sides of about ``most`` tokens at a time, or of one longer text."""
-    lengths = [np.array([len(token) for token in v.spelled], np.int64) for v in (byte_level(first), word_pieces(second))]
-    for batch in batches:
-        part = batch.column(1).offsets.to_numpy()[:-1] // most
-        cuts = np.flatnonzero(part[1:] != part[:-1]) + 1
-        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
-            if end > start:
-                rows = batch.slice(start, end - start)
-                yield rows.column(0), Side(rows.column(1), lengths[0]), Side(rows.column(2), lengths[1])
+    both = [(v.width, np.array([len(token) for token in v.spelled], np.int64)) for v in (byte_level(first), word_pieces(second))]
+    for batch in filter(lambda b: b.num_rows, batches):
+        part = byte_offsets(batch.column(1))[:-1] // (most * np.dtype(both[0][0]).itemsize)
+        cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            rows = batch.slice(start, end - start)
+            yield rows.column(0), *(Side(rows.column(i + 1), *side) for i, side in enumerate(both))
 
 
 def shared_cuts(a: Side, b: Side) -> np.ndarray:
@@ -180,8 +190,8 @@ def written_groups(a: Side, b: Side, cuts: np.ndarray, names: list[str]) -> list
     merged = np.empty(len(a.ids) + len(b.ids), np.int64)
     a_mark, b_mark = np.zeros(len(a.ids), np.int64), np.zeros(len(b.ids), np.int64)
     a_mark[cuts], b_mark[ends] = 1, 2
-    merged[np.arange(len(a.ids)) + np.append(0, ends + 1)[a_group]] = a.ids + a_mark * kinds
-    merged[np.arange(len(b.ids)) + (cuts + 1)[b_group]] = b.ids + b_mark * kinds
+    merged[np.arange(len(a.ids)) + np.append(0, ends + 1)[a_group]] = a_mark * kinds + a.ids
+    merged[np.arange(len(b.ids)) + (cuts + 1)[b_group]] = b_mark * kinds + b.ids
     bounds = (a.bounds + b.bounds).tolist()
     return ["".join(map(names.__getitem__, merged[start:end].tolist()))[:-1] for start, end in zip(bounds, bounds[1:])]
 
