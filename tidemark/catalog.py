@@ -4,17 +4,23 @@ properties and schema in step with the files, and drop names safely.
 Tables are external Parquet tables in the session catalog. A location switch
 (``ALTER TABLE ... SET LOCATION``) is how a rewrite is published: the new
 files are written first, then the name moves, so a failed write leaves the
-previous table readable.
+previous table readable. Each partition of a partitioned table has a location
+of its own, so a rewrite can publish single partitions in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 from pyspark.sql.utils import AnalysisException
 
 
+#: Folder value of rows whose partition column is null.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
 def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -59,20 +65,20 @@ def register_table(
 ) -> None:
     """Make written Parquet files queryable by name, keeping declared types (timestamps stay timestamps).
 
-    An existing unpartitioned table of the same shape is switched to the new
-    location in one catalog call. A partitioned table keeps one catalog entry
-    per partition with its own location, so its entry is replaced instead and
-    the partitions found under the new location are published. Properties set by
-    this library (marks, policies) stay with the name.
+    An existing table of the same shape keeps its entry and is switched to the
+    new location; if it is partitioned, each partition is switched, and those
+    not found under the new location go. So readers always meet the name.
+    Properties set by this library (marks, policies) stay with it.
     """
     cols = ddl_columns(schema, skip=[partition_by] if partition_by else [])
     part_type = schema[partition_by].dataType.simpleString() if partition_by else None
-    if (
-        not partition_by
-        and table_exists(spark, name)
-        and _shape(spark.table(name).schema) == _shape(schema)
+    if table_exists(spark, name) and _shape(spark.table(name).schema) == _shape(schema, last=partition_by) and (
+        partition_columns(spark, name) == ([partition_by] if partition_by else [])
     ):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        if partition_by:
+            served = serve_partitions(spark, name, partition_by, path)
+            drop_partitions(spark, name, partition_by, partition_folders(spark, name) - served.keys())
     else:
         kept = own_properties(spark, name) if table_exists(spark, name) else {}
         drop_tables(spark, [name])
@@ -80,15 +86,19 @@ def register_table(
         parts = f"PARTITIONED BY ({quote(partition_by)})" if partition_by else ""
         spark.sql(f"CREATE TABLE {name} ({cols}{part_col}) USING parquet {parts} LOCATION '{path}'")
         properties = {**kept, **(properties or {})}
+        sync_partitions(spark, name, partition_by)
     if properties:
         set_properties(spark, name, properties)
-    sync_partitions(spark, name, partition_by)
     spark.catalog.refreshTable(name)
 
 
-def _shape(schema: T.StructType) -> list[tuple[str, str]]:
-    """Names and types; whether a column may be null does not matter to a catalog entry."""
-    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+def _shape(schema: T.StructType, last: str | None = None) -> list[tuple[str, str]]:
+    """Names and types, with the partition column last; whether a column may be null does not matter to a catalog entry."""
+    return [(f.name, f.dataType.simpleString()) for f in sorted(schema.fields, key=lambda f: f.name == last)]
+
+
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
 
 def sync_partitions(spark: SparkSession, name: str, partition_by: str | None) -> None:
@@ -101,6 +111,56 @@ def show_partitions(spark: SparkSession, name: str) -> DataFrame:
     return spark.sql(f"SHOW PARTITIONS {name}")
 
 
+def partition_folders(spark: SparkSession, name: str) -> set[str]:
+    """Partitions in the catalog, as folder names (``column=value``, escaped)."""
+    return {r[0] for r in show_partitions(spark, name).collect()}
+
+
+def written_partitions(spark: SparkSession, path: str) -> dict[str, str]:
+    """Folder name and location of every partition written under ``path``."""
+    files = spark.read.schema("unread int").parquet(path).inputFiles()
+    folders = {unquote(file).rpartition("/")[0] for file in files}
+    return {folder.rpartition("/")[2]: folder for folder in folders}
+
+
+def partition_value(folder: str) -> str | None:
+    """The value in a partition's folder name."""
+    value = folder.partition("=")[2]
+    return None if value == NO_VALUE else unquote(value)
+
+
+def _partition_clause(column: str, folder: str) -> str:
+    value = partition_value(folder)
+    written = "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"PARTITION ({quote(column)} = {written})"
+
+
+def serve_partitions(spark: SparkSession, name: str, column: str, path: str) -> dict[str, str]:
+    """Serve the partitions written under ``path`` from there; the table's others stay as they are.
+
+    Each partition switches in one catalog call, and no file is replaced, so a
+    reader sees a partition as it was or as it is. Returns what was switched,
+    as ``written_partitions`` does.
+    """
+    written, have = written_partitions(spark, path), partition_folders(spark, name)
+    new = " ".join(f"{_partition_clause(column, folder)} LOCATION '{place}'" for folder, place in written.items() if folder not in have)
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD {new}")
+    for folder, place in written.items():
+        if folder in have:
+            spark.sql(f"ALTER TABLE {name} {_partition_clause(column, folder)} SET LOCATION '{place}'")
+    spark.catalog.refreshTable(name)
+    return written
+
+
+def drop_partitions(spark: SparkSession, name: str, column: str, folders: Iterable[str]) -> None:
+    """Take partitions, given by folder name, out of the catalog; their files stay."""
+    clauses = ", ".join(_partition_clause(column, folder) for folder in sorted(folders))
+    if clauses:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {clauses}")
+        spark.catalog.refreshTable(name)
+
+
 def create_or_replace_view(spark: SparkSession, name: str, sql: str) -> None:
     try:
         kind = spark.catalog.getTable(name).tableType

@@ -102,6 +102,15 @@ def merge_into(current: DataFrame, batch: DataFrame, keys: Sequence[str], orderi
     return latest_per_key(current.unionByName(batch, allowMissingColumns=True), keys, ordering)
 
 
+def with_keys(df: DataFrame, picked: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose key occurs in ``picked``, or with ``left_anti`` the others; a null equals a null."""
+    named = picked.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
+    match = F.lit(True)
+    for k in keys:
+        match = match & F.col(k).eqNullSafe(F.col(f"_t_{k}"))
+    return df.join(named, match, how)
+
+
 def merge_changes(
     stored: DataFrame, changes: DataFrame, keys: Sequence[str], ordering: Sequence[str], columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -111,13 +120,8 @@ def merge_changes(
     are merged. Spark picks the join from the measured size of the touched keys.
     """
     columns = list(columns or stored.columns)
-    picked = changes.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
-    match = None
-    for k in keys:
-        cond = stored[k].eqNullSafe(picked[f"_t_{k}"])
-        match = cond if match is None else match & cond
-    untouched = stored.join(picked, match, "left_anti").select(*columns)
-    hit = stored.join(picked, match, "left_semi")
+    untouched = with_keys(stored, changes, keys, "left_anti").select(*columns)
+    hit = with_keys(stored, changes, keys)
     merged = latest_per_key(hit.unionByName(changes, allowMissingColumns=True), keys, ordering, columns)
     return untouched.unionByName(merged)
 

@@ -4,30 +4,29 @@ Layout, all plain Parquet registered in the session catalog:
 
 * ``<name>_changes``: every retained commit, partitioned by the commit column,
   one row per identity per commit. A commit is one partition, so recording it
-  again replaces only that partition (dynamic partition overwrite).
+  again replaces only that partition.
 * ``<name>_base``: the snapshot at the first load or the last compaction.
   Its highest commit is kept as the table property ``tidemark.base_commit``.
 * Views ``<name>_ro`` (base only: cheap, possibly stale), ``<name>_rt`` (base
   merged with the newer changes: current) and ``<name>`` (same as ``_rt``).
-  The views are republished after every commit; ``_rt`` then broadcasts the
-  keys the newer commits touch when their counted number is within
-  ``broadcast_keys``, so untouched base rows are read without a shuffle.
+  The views are republished after every commit.
 
-Compaction and retention write to a fresh location and then switch the
-catalog, so readers of the previous files keep their rows and a failure leaves
-the table as it was. The retention horizon is the table property
+Every write goes to a fresh folder and the catalog then switches to it, for
+commits partition by partition. So readers of the previous files keep their
+rows, and a failure leaves the table as it was. The retention horizon is the table property
 ``tidemark.horizon``; history reads below it raise.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tidemark import catalog
 from tidemark.catalog import quote
-from tidemark.operators.keyed import latest_per_key, merge_changes, require_keys
+from tidemark.operators.keyed import latest_per_key, merge_changes, require_keys, with_keys
 from tidemark.sources.files import partitioned_write, write_new
 from tidemark.spec import TableSpec
 
@@ -40,9 +39,12 @@ class HistoryUnavailable(ValueError):
     """A history read reaches below the retention horizon."""
 
 
-class MergeOnReadTable:
-    #: Most identities whose base rows are picked out by a broadcast when merging commits.
+def _commit_numbers(folders: Iterable[str]) -> list[int]:
+    """Commits among partition folders, in order; rows without a commit have none."""
+    return sorted(int(value) for value in map(catalog.partition_value, folders) if value is not None)
+
 
+class MergeOnReadTable:
     def __init__(self, spark: SparkSession, spec: TableSpec):
         if not spec.ordering:
             raise ValueError("a keyed table needs an ordering")
@@ -75,8 +77,7 @@ class MergeOnReadTable:
 
     def commits(self) -> list[int]:
         """Commit numbers present, from catalog metadata only."""
-        rows = catalog.show_partitions(self.spark, self.changes_name).collect()
-        return sorted(int(r[0].split("=", 1)[1]) for r in rows if not r[0].endswith("__HIVE_DEFAULT_PARTITION__"))
+        return _commit_numbers(catalog.partition_folders(self.spark, self.changes_name))
 
     def latest_commit(self) -> int:
         c = self.commits()
@@ -166,36 +167,71 @@ class MergeOnReadTable:
         The batch is reduced to one row per identity per commit and replaces
         exactly those commit partitions. A given ``commit`` holds for every row,
         whatever the batch says. Commits that arrive after the base has passed
-        them are merged into the base as well, so their rows are not hidden by
-        it. A null key fails the commit, and a commit below the retention
-        horizon is refused.
+        them change the base as well, so their rows are not hidden by it. A null
+        key fails the commit, and nothing is recorded if any commit lies below
+        the retention horizon.
         """
-        h = self.horizon()
-        if commit is not None and commit < h:
-            raise HistoryUnavailable(f"commit {commit} is below the retention horizon {h}")
-        rows = self._with_commit(batch, commit) if commit is not None or self.spec.commit_col not in batch.columns else batch
+        c, h = self.spec.commit_col, self.horizon()
+        rows = self._with_commit(batch, commit) if commit is not None or c not in batch.columns else batch
+        path = self._new_path("changes")
+        write_new(self._dedupe(rows), path, partition_by=c)
+        numbers = _commit_numbers(catalog.written_partitions(self.spark, path))
+        if numbers and numbers[0] < h:
+            raise HistoryUnavailable(f"commit {numbers[0]} is below the retention horizon {h}")
         self._evolve(rows.schema)
-        rows = self._dedupe(rows)
-        partitioned_write(rows, catalog.table_location(self.spark, self.changes_name), self.spec.commit_col)
-        catalog.sync_partitions(self.spark, self.changes_name, self.spec.commit_col)
-        self.spark.catalog.refreshTable(self.changes_name)
-        self._merge_late(rows, commit)
+        known, passed = set(self.commits()), self.base_commit()
+        catalog.serve_partitions(self.spark, self.changes_name, c, path)
+        late = [n for n in numbers if n <= passed]
+        if known.intersection(late):
+            self._rebuild_base(late)
+        elif late:
+            base = self.read_optimized()
+            self._switch_base(self._merge(base, self.changes().where(F.col(c).isin(late)), base.columns))
         self.publish_views()
         keep = catalog.table_property(self.spark, self.changes_name, RETAIN)
         if keep is not None:
             self.retain(int(keep))
 
-    def _merge_late(self, rows: DataFrame, commit: int | None) -> None:
-        passed = self.base_commit()
-        if not passed or (commit is not None and commit > passed):
-            return
-        late = rows.where(F.col(self.spec.commit_col) <= F.lit(passed))
-        if late.isEmpty():
-            return
-        base = self.read_optimized()
-        path = self._new_path("base")
-        write_new(self._merge(base, late, base.columns), path)
-        catalog.register_table(self.spark, self.base_name, path, base.schema, properties={BASE_COMMIT: passed})
+    def _switch_base(self, rows: DataFrame) -> None:
+        """Write a new base for the same commits and publish it."""
+        path, passed = self._new_path("base"), self.base_commit()
+        write_new(rows, path)
+        catalog.register_table(self.spark, self.base_name, path, rows.schema, properties={BASE_COMMIT: passed})
+
+    def _rebuild_base(self, commits: list[int], without: int | None = None) -> None:
+        """Find anew the base rows of every identity that ``commits`` hold or held; all others stay as they are.
+
+        ``without`` names a commit that no longer counts.
+        """
+        c, keys, base = F.col(self.spec.commit_col), self.spec.identity, self.read_optimized()
+        stored = self.changes().where(c <= self.base_commit())
+        if without is not None:
+            stored = stored.where(c != without)
+        touched = base.where(c.isin(commits)).select(*keys).union(stored.where(c.isin(commits)).select(*keys))
+        again = latest_per_key(with_keys(stored, touched, keys), keys, self.spec.ordering, columns=base.columns)
+        self._switch_base(with_keys(base, touched, keys, "left_anti").unionByName(again))
+
+    def withdraw(self, commit: int) -> DataFrame:
+        """Take a recorded commit back, also out of a base that has passed it.
+
+        Rows that it had replaced return, from the other recorded commits. The
+        result has the identity of every row that the commit had made current.
+        A commit that is not recorded changes nothing. One at or below the
+        retention horizon is refused, since what it replaced is gone.
+        """
+        c, h = self.spec.commit_col, self.horizon()
+        recorded = commit in self.commits()
+        if recorded and h and commit <= h:
+            raise HistoryUnavailable(f"commit {commit} is not above the retention horizon {h}")
+        path = self._new_path("withdrawn")
+        held = self.snapshot().where((F.col(c) == commit) & F.lit(recorded)).select(*self.spec.identity)
+        write_new(held, path)
+        if recorded:
+            if commit <= self.base_commit():
+                self._rebuild_base([commit], without=commit)
+            catalog.drop_partitions(self.spark, self.changes_name, c, [f"{c}={commit}"])
+            self.publish_views()
+        return self.spark.read.schema(held.schema).parquet(path)
 
     # ------------------------------------------------------------------ reads
     def changes(self) -> DataFrame:
@@ -254,21 +290,20 @@ class MergeOnReadTable:
 
         Keeps, per identity, the winner as of ``h`` and every row of later
         commits. Reads at or after ``h`` are unchanged; earlier ones raise.
+        Only the former are written; the partitions of later commits stay as
+        they are.
         """
-        latest = self.latest_commit()
-        h = latest - keep + 1
+        h = self.latest_commit() - keep + 1
         if h <= max(self.horizon(), 1):
             return self.horizon()
-        c = self.spec.commit_col
-        cols = self.columns
-        old = self.changes()
-        kept = latest_per_key(old.where(F.col(c) <= F.lit(h)), self.spec.identity, self.spec.ordering, columns=cols)
-        retained = kept.unionByName(old.where(F.col(c) > F.lit(h)).select(*cols))
-        path = self._new_path("changes")
-        partitioned_write(retained, path, c)
-        schema = self.spark.table(self.changes_name).schema
-        props = {HORIZON: h}
-        catalog.register_table(self.spark, self.changes_name, path, schema, partition_by=c, properties=props)
+        c, path = self.spec.commit_col, self._new_path("changes")
+        passed = self.changes().where(F.col(c) <= F.lit(h))
+        write_new(latest_per_key(passed, self.spec.identity, self.spec.ordering, columns=self.columns), path, partition_by=c)
+        catalog.set_properties(self.spark, self.changes_name, {HORIZON: h})
+        served = catalog.serve_partitions(self.spark, self.changes_name, c, path)
+        folders = catalog.partition_folders(self.spark, self.changes_name)
+        gone = [f for f in folders - served.keys() if _commit_numbers([f]) and _commit_numbers([f])[0] <= h]
+        catalog.drop_partitions(self.spark, self.changes_name, c, gone)
         self.publish_views()
         return h
 

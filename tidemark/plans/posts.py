@@ -50,7 +50,7 @@ def file_audit(files: DataFrame) -> DataFrame:
     per_file = p.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("malformed")).alias("malformed"),
-        F.count_if(ok & F.col("id").isNull()).alias("null_ids"),
+        F.count_if(ok & F.col("id").isNull() & big_id().isNull()).alias("null_ids"),
         F.count_distinct(F.when(ok, F.col("id"))).alias("distinct_ids"),
     )
     out = files.select("file_id").join(per_file, on="file_id", how="left").fillna(

@@ -153,6 +153,28 @@ SELECT rt.ID, ro.SEQ AS ro_seq, rt.SEQ AS rt_seq FROM rt LEFT JOIN ro ON rt.ID =
 """
 
 
+def withdraw_batch(
+    spark: SparkSession, tables_dir: str, commit: int = 29, name: str | None = None, workdir: str | None = None
+) -> DataFrame:
+    """The current table after a faulty batch has been taken back out of its history and its compacted base.
+
+    ``restored`` marks the rows that had been replaced by the batch and are back.
+    """
+    table, ticks = _batch_mor(spark, tables_dir, "ticks_withdraw", name, workdir)
+    table.create(ticks.schema)
+    table.record(ticks)
+    table.compact()
+    held = table.withdraw(commit).select(KEY, F.lit(True).alias("held"))
+    current = spark.table(table.name).join(held, KEY, "left")
+    return current.select(*TICK_COLUMNS, F.coalesce("held", F.lit(False)).alias("restored"))
+
+
+WITHDRAW_BATCH_SQL = f"""
+WITH everything AS ({winners_sql()}), rest AS ({winners_sql("BATCH_NO <> 29")})
+SELECT rest.*, everything.BATCH_NO = 29 AS restored FROM rest JOIN everything ON rest.ID = everything.ID
+"""
+
+
 def upsert_mor_batches(spark: SparkSession, tables_dir: str, name: str | None = None, workdir: str | None = None) -> DataFrame:
     """The change table after recording every arrival batch as one commit."""
     table, ticks = _batch_mor(spark, tables_dir, "ticks_changes", name, workdir)

@@ -71,6 +71,12 @@ def append_write(df: DataFrame, path: str, partition_by: str | None = None) -> N
     w.parquet(path)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with everything in it, on whatever storage it lies. For folders that the caller has written itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def write_parallelism(df: DataFrame, n: int, key: str | None = None) -> DataFrame:
     """Fix the number of write tasks (and so of files) of an insert or upsert."""
     return df.repartition(n, key) if key else df.repartition(n)
