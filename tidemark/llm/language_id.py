@@ -23,6 +23,8 @@ from tidemark.llm.storage import table
 UNKNOWN = "und"
 SYMBOLS = 128
 CODE_POINTS = 0x110000
+#: Trigram vectors that a task keeps (a kilobyte each at the usual length), and trigrams bound at a time.
+KEPT, BLOCK = 32_768, 4096
 
 
 @cache
@@ -38,18 +40,25 @@ def letter_symbols() -> np.ndarray:
 
 
 class Profiles:
-    """Profiles of texts; the vectors of trigrams met before are kept."""
+    """Profiles of texts; the vectors of trigrams met before are kept, up to ``KEPT`` of them."""
 
     def __init__(self, dimensions: int):
         letters = np.random.default_rng(11).choice(np.array([-1, 1], np.int8), (SYMBOLS, dimensions))
         self.places = [np.roll(letters, 2 - place, axis=1) for place in range(3)]
         self.row = np.full(SYMBOLS ** 3, -1, np.int32)
-        self.vectors = np.empty((1024, dimensions), np.float32)
+        self.vectors = np.empty((KEPT, dimensions), np.int8)
         self.used = 0
 
+    def _vectors(self, codes: np.ndarray) -> np.ndarray:
+        """Vectors of at most ``KEPT`` different trigrams. If there is no room for the new ones, the others are forgotten."""
+        new = codes[self.row[codes] < 0]
+        if self.used + len(new) > KEPT:
+            self.row[:], self.used, new = -1, 0, codes
+        if len(new):
+            self._bind(new)
+        return self.vectors[self.row[codes]].astype(np.float32)
+
     def _bind(self, codes: np.ndarray) -> None:
-        while self.used + len(codes) > len(self.vectors):
-            self.vectors = np.concatenate([self.vectors, np.empty_like(self.vectors)])
         first, second, third = self.places
         bound = first[codes // SYMBOLS ** 2] * second[codes // SYMBOLS % SYMBOLS] * third[codes % SYMBOLS]
         self.row[codes] = np.arange(self.used, self.used + len(codes))
@@ -67,19 +76,11 @@ class Profiles:
         cut = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
         counts = np.diff(np.append(cut, len(codes))).astype(np.float32)
         codes = codes[cut]
-        new = codes[self.row[codes] < 0]
-        if len(new):
-            self._bind(new)
-        total = counts @ self.vectors[self.row[codes]]
+        total = sum(counts[i:i + BLOCK] @ self._vectors(codes[i:i + BLOCK]) for i in range(0, len(codes), BLOCK))
         size = np.linalg.norm(total)
         return total / size if size else total
 
 
-@cache
-def profiles(dimensions: int) -> Profiles:
-    return Profiles(dimensions)
-
-
 def prototypes(labelled: DataFrame, lang_col: str, text_col: str, per_language: int, dimensions: int) -> dict[str, np.ndarray]:
     """The prototype of each language: its texts' profiles added up, less what all languages share."""
     counts = labelled.groupBy(lang_col).count()
@@ -89,9 +90,10 @@ def prototypes(labelled: DataFrame, lang_col: str, text_col: str, per_language:
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
+        profiles = Profiles(dimensions)
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = profiles(dimensions).profile(text.as_py())
+                own = profiles.profile(text.as_py())
                 if own is not None:
                     total[lang] = total.get(lang, 0) + own
         yield pa.RecordBatch.from_arrays(
@@ -130,10 +132,12 @@ def identify(docs: DataFrame, labelled: DataFrame, lang_col: str = "lang", text_
     names, matrix = list(known), np.array(list(known.values()), np.float32).reshape(len(known), dimensions)
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Made anew by each task, so that nothing outlives it in a worker that is used again.
+        profiles = Profiles(dimensions)
         for batch in batches:
             langs, scores = [], []
             for text in batch.column(text_col):
-                own = profiles(dimensions).profile(text.as_py()) if names else None
+                own = profiles.profile(text.as_py()) if names else None
                 near = matrix @ own if own is not None else None
                 langs.append(UNKNOWN if near is None else names[int(near.argmax())])
                 scores.append(0.0 if near is None else float(min(1, max(0, near.max()))))
@@ -159,6 +163,11 @@ def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that are written in some language; those without a letter go."""
+    """Documents that are written in some language; those without a letter go.
+
+    A missing ``lang`` is filled with the predicted one. Where no document has
+    a language to learn from, it stays missing.
+    """
     found = identify(docs, docs.filter(~held_out()).select("lang", "text"))
-    return found.filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    kept = found.filter((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}"))
+    return kept.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))).select(docs.columns)

@@ -24,8 +24,8 @@ from tokenizers import Tokenizer
 
 from tidemark.llm.storage import materialize, table
 
-#: Words whose ids a worker keeps, as written and bare.
-WRITTEN_WORDS, BARE_WORDS = 250_000, 900_000
+#: Memory for the words whose ids a task keeps, and what an entry takes beside its own bytes.
+CACHE_BYTES, ENTRY_BYTES = 96 << 20, 200
 #: Marks that may follow a word and are a token run of their own; an apostrophe can belong to the word.
 MARKS = string.punctuation.replace("'", "").encode()
 LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
@@ -46,11 +46,18 @@ class WordEncoder:
         self.merges = self.tokenizer.model
         self.written: dict[bytes, bytes] = {}
         self.bare: dict[bytes, bytes] = {}
+        self.room = CACHE_BYTES
         self.letters = {}
         for char in filter(str.isalpha, map(chr, range(256))):
             pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(char))
             self.letters[ord(char)] = "".join(piece for piece, _ in pieces)
 
+    def keep(self, cache: dict[bytes, bytes], word: bytes, ids: bytes) -> None:
+        """Remember a word's ids while there is room."""
+        if self.room > 0:
+            cache[word] = ids
+            self.room -= len(word) + len(ids) + ENTRY_BYTES
+
     def merged(self, piece: str) -> bytes:
         return array("I", [token.id for token in self.merges.tokenize(piece)]).tobytes()
 
@@ -63,14 +70,15 @@ class WordEncoder:
             if not text.isalpha() or max(text) >= "Ā":
                 return array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
             ids = self.merged(text.translate(self.letters))
-            if len(self.bare) < BARE_WORDS:
-                self.bare[key] = ids
+            self.keep(self.bare, key, ids)
         tail = word[len(stem):]
         if not tail:
             return ids
-        if tail not in self.written:
-            self.written[tail] = self.merged(tail.decode())
-        return ids + self.written[tail]
+        marks = self.written.get(tail)
+        if marks is None:
+            marks = self.merged(tail.decode())
+            self.keep(self.written, tail, marks)
+        return ids + marks
 
     def encode(self, text: str) -> bytes:
         """The text's ids as 32-bit integers."""
@@ -80,21 +88,10 @@ class WordEncoder:
             for i, ids in enumerate(found):
                 if ids is None:
                     found[i] = ids = self.word(words[i])
-                    if len(written) < WRITTEN_WORDS:
-                        written[words[i]] = ids
+                    self.keep(written, words[i], ids)
         return b"".join(found)
 
 
-_encoders: dict[str, WordEncoder] = {}
-
-
-def encoder(path: str) -> WordEncoder:
-    """One encoder per worker process, so later tasks find the words of earlier ones."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
-
-
 PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -103,7 +100,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int,
     """Every document as pieces of at most ``length`` ids, its end id included."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, step = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes(), length * ID_BYTES
+        encode, end, step = WordEncoder(tokenizer).encode, np.array([end_id], "<u4").tobytes(), length * ID_BYTES
         for batch in batches:
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -4,8 +4,9 @@ A key or password is drawn evenly from some alphabet, a word is not. For every
 long unbroken token the encoding is inferred, and three tests ask whether its
 characters are even (chi-squared), change sides of the alphabet's middle as
 often as chance would (runs) and do not follow from the one before (serial
-correlation). How surprising that evenness would be for an ordinary word
-depends on the token's length. The p-values of all tokens of one encoding and
+correlation). How surprising that would be for an ordinary word depends on the
+token's length, and on how seldom such words keep to the encoding's letters or
+hold digits. The p-values of all tokens of one encoding and
 length band are judged together, so that only a chosen share of the tokens
 reported are false discoveries.
 """
@@ -28,14 +29,18 @@ TOKEN = "[A-Za-z0-9+/_=-]{20,}"
 #: Encodings, the narrowest first: characters, and the alphabet in the order of their values.
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ENCODINGS = {
-    "hex": ("^([0-9a-f]+|[0-9A-F]+)$", DIGITS + "abcdef"),
+    "hex": ("^(?=.*[A-Fa-f])([0-9a-f]+|[0-9A-F]+)$", DIGITS + "abcdef"),
     "base32": ("^[A-Z2-7]+$", UPPER + "234567"),
     "base36": ("^([0-9a-z]+|[0-9A-Z]+)$", DIGITS + LOWER),
     "base64": ("", UPPER + LOWER + DIGITS + "+/"),
 }
 #: Sum of squared letter frequencies in running text, which an even alphabet does not reach.
 WORD_EVENNESS = 0.066
-#: Standard deviations from chance at which the runs and serial tests fail (one random token in a hundred each).
+#: Share of the letters of running text that are hexadecimal digits, and of digits among the characters of long ordinary tokens.
+HEX_LETTERS, TOKEN_DIGITS = 0.32, 0.1
+#: Matches of a text whose places are added up together.
+RUN_OF_MATCHES = 256
+#: Standard deviations from chance at which each test fails (about one random token in a hundred).
 FAR_OUT = 2.58
 #: Characters in a length band; steps to a decade of p-values, and decades told apart.
 BAND, STEPS, MOST_DECADES = 16, 20, 30
@@ -45,7 +50,7 @@ def spans(text: Column, pattern: str) -> Column:
     """Leftmost matches that do not overlap, as ``(start, end, found)`` in code points, end exclusive."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("out"))
+    none = F.array().cast("array<struct<start:int,end:int,found:string>>")
 
     def step(state: Column, item: Column) -> Column:
         start = state["at"] + F.length(item["gap"])
@@ -53,8 +58,17 @@ def spans(text: Column, pattern: str) -> Column:
         one = F.struct(start.alias("start"), end.alias("end"), item["found"].alias("found"))
         return F.struct(end.alias("at"), F.concat(state["out"], F.array(one)).alias("out"))
 
+    def run(state: Column, number: Column) -> Column:
+        own = F.slice(state["pairs"], number * RUN_OF_MATCHES + 1, F.lit(RUN_OF_MATCHES))
+        some = F.aggregate(own, F.struct(state["at"].alias("at"), none.alias("out")), step)
+        return F.struct(state["pairs"].alias("pairs"), some["at"].alias("at"), F.concat(state["runs"], F.array(some["out"])).alias("runs"))
+
+    # Every match copies the list it is added to, so lists are kept short and joined at the end.
     pairs = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda f, g: F.struct(g.alias("gap"), f.alias("found")))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, begin, step, lambda state: state["out"])).otherwise(begin["out"])
+    begin = F.struct(pairs.alias("pairs"), F.lit(0).alias("at"), F.array().cast(
+        "array<array<struct<start:int,end:int,found:string>>>").alias("runs"))
+    runs = F.sequence(F.lit(0), F.floor((F.size(found) - 1) / RUN_OF_MATCHES).cast("int"))
+    return F.when(text.rlike(pattern), F.aggregate(runs, begin, run, lambda state: F.flatten(state["runs"]))).otherwise(none)
 
 
 def normal_tail(z: Column) -> Column:
@@ -87,18 +101,20 @@ def randomness(tokens: DataFrame) -> DataFrame:
          "mean": F.expr("aggregate(at, 0D, (s, v) -> s + v) / greatest(n, 1)")},
         {"chi": F.expr("size * squares / greatest(n, 1) - n"), "excess": F.expr(f"n * (size * {WORD_EVENNESS} - 1)"),
          "above": F.expr("aggregate(high, 0D, (s, v) -> s + v)"),
+         "letters": F.expr("n - length(regexp_replace(folded, '[^0-9]', ''))"),
          "turns": F.expr("aggregate(zip_with(high, slice(high, 2, greatest(n - 1, 0)), (a, b) -> int(a <> b)), 1D, (s, v) -> s + coalesce(v, 0))"),
          "varied": F.expr("aggregate(at, 0D, (s, v) -> s + power(v - mean, 2))"),
          "together": F.expr("aggregate(zip_with(at, slice(at, 2, greatest(n - 1, 0)), (a, b) -> (a - mean) * (b - mean)), 0D, (s, v) -> s + coalesce(v, 0))")},
         {"pairs": F.expr("2 * above * (n - above)")},
-        {"runs_z": F.expr("(turns - pairs / n - 1) / nullif(sqrt(pairs * (pairs - n) / (n * n * (n - 1D))), 0)"),
+        {"runs_z": F.expr("(turns - pairs / n - 1) / nullif(sqrt(pairs * (pairs - n) / (1D * n * n * (n - 1))), 0)"),
          "serial_z": F.expr("sqrt(n) * together / nullif(varied, 0)")},
     ]
     for columns in steps:
         tokens = tokens.withColumns(columns)
     z = F.expr("(chi - (size - 1) - excess) / sqrt(2 * (size - 1) + 4 * excess)")
-    chance = F.expr(f"abs(runs_z) < {FAR_OUT} and abs(serial_z) < {FAR_OUT}")
-    return tokens.withColumns({"p": F.when(chance, normal_tail(z)).otherwise(1.0), "band": F.expr(f"least(n div {BAND}, 8)")})
+    chance = F.expr(f"abs(runs_z) < {FAR_OUT} and abs(serial_z) < {FAR_OUT} and (chi - size + 1) / sqrt(2 * (size - 1)) < {FAR_OUT}")
+    seldom = F.expr(f"if(encoding = 'hex', power({HEX_LETTERS}D, letters), power({TOKEN_DIGITS}D, n - letters))")
+    return tokens.withColumns({"p": F.when(chance, normal_tail(z) * seldom).otherwise(1.0), "band": F.expr(f"least(n div {BAND}, 8)")})
 
 
 def thresholds(tokens: DataFrame, false_share: float) -> DataFrame:
@@ -135,7 +151,9 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", false_
                        for order, kind in enumerate(PATTERNS)])
     rows = materialize(columns.select("id", "row", F.array_sort(known).alias("known"), "tokens"), "secrets")
     apart = "filter(tokens, t -> not exists(known, k -> k.start < t.end and t.start < k.end))"
-    tokens = randomness(rows.select("id", "row", F.explode(F.expr(apart)).alias("token")).distinct().select("id", "row", "token.*"))
+    # Written before it is filtered by ``p``: Spark would otherwise work out the tests once for every use of that column.
+    tokens = materialize(randomness(rows.select("id", "row", F.explode(F.expr(apart)).alias("token")).distinct().select("id", "row", "token.*"))
+                         .select("id", "row", "start", "end", "encoding", "band", "p"), "random-tokens")
     random = tokens.join(F.broadcast(thresholds(tokens, false_share)), ["encoding", "band"]).filter("p <= most")
     added = random.groupBy(F.col("id").alias("for_id"), F.col("row").alias("for_row")).agg(F.collect_list(F.struct(
         "start", F.lit(len(PATTERNS)).alias("order"), F.lit("random").alias("kind"), "end")).alias("added"))

@@ -141,8 +141,10 @@ def page_number(record_id: str | None) -> int | None:
 PAGE = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
-def read_archives(archives: DataFrame, split_bytes: int = 64 << 20, with_payload: bool = False) -> DataFrame:
-    """Pages in the archives of a table ``(file, size)``, read in ranges of ``split_bytes``.
+def read_archives(archives: DataFrame, split_bytes: int = 64 << 20, with_payload: bool = False, most_tasks: int = 20_000) -> DataFrame:
+    """Pages in the archives of a table ``(file, size)``, read in ranges of ``split_bytes``, each by a task of its own.
+
+    Beyond ``most_tasks`` ranges a task reads several.
 
     Size and digest are those of the full payload, counted anew for responses
     and as recorded for revisits. A range needs no record to start in it; bytes
@@ -170,7 +172,9 @@ def read_archives(archives: DataFrame, split_bytes: int = 64 << 20, with_payload
         columns = zip(*rows) if rows else [()] * len(names)
         return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(columns, kinds)], names)
 
-    return ranges.repartition("file", "start").mapInArrow(read, PAGE + ", payload binary" * with_payload)
+    # A number keeps Spark from merging the ranges, whose rows are tiny, into few tasks.
+    tasks = min(ranges.count(), most_tasks) or 1
+    return ranges.repartition(tasks).mapInArrow(read, PAGE + ", payload binary" * with_payload)
 
 
 def parsed(found: bytes) -> tuple:
