@@ -98,18 +98,21 @@ def schema_drift(files: DataFrame) -> DataFrame:
     """
     spark = files.sparkSession
     records = parse_records(landed_records(files), DECLARED_POST_SCHEMA).where(~F.col("malformed"))
-    objects = records.select("file_id", "landed_at", F.lit("").alias("prefix"), F.try_parse_json(RAW).alias("object"))
+    objects = records.select("file_id", "landed_at", F.lit("").alias("prefix"), RAW, F.lit("$").alias("path"),
+                             F.try_parse_json(RAW).alias("object"))
     levels = None
     while levels is None or not objects.isEmpty():
-        kind = F.schema_of_variant("value")
+        kind, path = F.schema_of_variant("value"), F.concat("path", F.lit("['"), "key", F.lit("']"))
+        # An integer too long for a decimal is read as a double, so its text decides.
+        long_integer = (kind == "DOUBLE") & F.get_json_object(RAW, path).rlike(r"^-?\d+$")
         level = objects.lateralJoin(spark.tvf.variant_explode(F.col("object").outer())).select(
-            "file_id", "landed_at", F.concat("prefix", "key").alias("field"), "value",
-            F.when(kind.rlike(r"^BIGINT|^DECIMAL\((19|[23]\d),0\)"), "integer").when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), "fraction")
+            "file_id", "landed_at", F.concat("prefix", "key").alias("field"), "value", RAW, path.alias("path"),
+            F.when(kind.rlike(r"^BIGINT|^DECIMAL\((19|[23]\d),0\)") | long_integer, "integer").when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), "fraction")
             .when(kind == "VOID", "null").otherwise(F.lower(F.regexp_extract(kind, "^[A-Z]+", 0))).alias("type"))
         found = level.select("file_id", "landed_at", "field", "type")
         levels = found if levels is None else levels.unionByName(found)
         objects = level.where("type = 'object'").select(
-            "file_id", "landed_at", F.concat("field", F.lit(".")).alias("prefix"), F.col("value").alias("object"))
+            "file_id", "landed_at", F.concat("field", F.lit(".")).alias("prefix"), RAW, "path", F.col("value").alias("object"))
     landing = F.struct("landed_at", "file_id")
     declared = F.concat_ws(" ", "field", "type").isin(
         [f"{f.name} {t}" for f in DECLARED_POST_SCHEMA
