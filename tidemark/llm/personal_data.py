@@ -15,11 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.span_tagger import PAD, Tagger, symbols
-from tidemark.llm.storage import table
+from tidemark.llm.storage import materialize, table
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -76,7 +76,10 @@ def well_formed(text: str) -> list[tuple[int, int, int]]:
 
 # ---------------------------------------------------------------- training
 def labelled_windows(docs: DataFrame, per_kind: int) -> list[tuple[str, str, int, int]]:
-    """``(text, kind, start, end)`` of up to ``per_kind`` different windows for each kind, and as many without a span."""
+    """``(text, kind, start, end)`` of about ``per_kind`` different windows for each kind, and as many without a span.
+
+    Every window is drawn by its own hash with the same chance, so no task has to rank them.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,9 +95,10 @@ def labelled_windows(docs: DataFrame, per_kind: int) -> list[tuple[str, str, int
 
     names = ["text", "kind", "start", "end"]
     kinds = pa.schema(zip(names, [pa.string(), *[pa.int32()] * 3]))
-    windows = docs.filter("text <> ''").mapInArrow(cut, "text string, kind int, start int, end int").distinct()
-    order = Window.partitionBy("kind").orderBy(F.xxhash64("text", "start"), "text", "start")
-    drawn = windows.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_kind).drop("n")
+    windows = materialize(docs.filter("text <> ''").mapInArrow(cut, "text string, kind int, start int, end int").distinct(), "windows")
+    share = windows.groupBy("kind").agg((F.lit(float(per_kind)) / F.count("*")).alias("share"))
+    draw = F.pmod(F.xxhash64("text", "start"), F.lit(1_000_000)) / 1_000_000
+    drawn = windows.join(share, "kind").filter(draw < F.col("share")).select(names)
     return sorted(tuple(row) for row in drawn.collect())
 
 
@@ -195,7 +199,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     and overlap none of the others.
 
     Args:
-        per_kind: most windows of each kind that the tagger learns from, drawn
+        per_kind: about how many windows of each kind that the tagger learns from, drawn
             evenly from the different ones of all texts.
         steps: training steps.
 
