@@ -1,5 +1,7 @@
 """Withdrawing a batch, erasing a user, and what readers see while partitions are rewritten."""
 
+from urllib.parse import unquote
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,7 +78,7 @@ def test_readers_keep_what_they_opened_while_partitions_are_rewritten(spark):
     opened = cow.read().inputFiles()
     untouched = {f for f in opened if "v=q" in f or "DEFAULT" in f}
     cow.upsert(spark.createDataFrame([(1, "a/b='x'", 2, 2), (4, "new", 1, 1)], SCHEMA))
-    assert spark.read.parquet(*opened).count() == 3
+    assert spark.read.parquet(*map(unquote, opened)).count() == 3
     assert untouched <= set(cow.read().inputFiles())
     assert contents(cow.read().select("k", "v", "at", "c")) == sorted(
         [(1, "a/b='x'", 2, 2), (2, "q", 1, 1), (3, None, 1, 1), (4, "new", 1, 1)], key=str)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
 from tests.oracle import assert_same
-from tidemark.plans import posts_changes, ticks_patterns, ticks_tables
+from tidemark.plans import posts, posts_changes, ticks_patterns, ticks_tables
 from tidemark.sources.tables import read_post_files
 
 CASES = [
@@ -53,3 +53,13 @@ def test_fields_are_named_by_path_with_their_json_type(spark):
     got = {(r.field, r.type): r.declared for r in posts_changes.schema_drift(files).collect()}
     assert got == {("id", "integer"): True, ("id", "string"): False, ("x", "fraction"): False, ("y", "integer"): False,
                    ("title", "null"): True, ("a", "object"): False, ("a.b", "object"): False, ("a.b.c", "array"): False}
+
+
+def test_very_long_integers_are_integers_and_not_missing_ids(spark):
+    number = "9" * 43
+    content = f'{{"id": {number}, "meta": {{"n": {number}, "x": 1.5, "e": 1e5}}}}\n{{"id": null}}\n{{"id": 7}}'
+    files = spark.createDataFrame(
+        [(1, "p", dt.datetime(2024, 3, 1), "json_lines", content)], "file_id long, path string, landed_at timestamp, format string, content string")
+    found = {(r["field"], r["type"]) for r in posts_changes.schema_drift(files).collect()}
+    assert found == {("id", "integer"), ("id", "null"), ("meta", "object"), ("meta.n", "integer"), ("meta.x", "fraction"), ("meta.e", "fraction")}
+    assert posts.file_audit(files).first()["null_ids"] == 1

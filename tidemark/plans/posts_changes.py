@@ -104,7 +104,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
     while levels is None or not objects.isEmpty():
         kind, path = F.schema_of_variant("value"), F.concat("path", F.lit("['"), "key", F.lit("']"))
         # An integer too long for a decimal is read as a double, so its text decides.
-        long_integer = (kind == "DOUBLE") & F.get_json_object(RAW, path).rlike(r"^-?\d+$")
+        long_integer = (kind == "DOUBLE") & F.call_function("get_json_object", F.col(RAW), path).rlike(r"^-?\d+$")
         level = objects.lateralJoin(spark.tvf.variant_explode(F.col("object").outer())).select(
             "file_id", "landed_at", F.concat("prefix", "key").alias("field"), "value", RAW, path.alias("path"),
             F.when(kind.rlike(r"^BIGINT|^DECIMAL\((19|[23]\d),0\)") | long_integer, "integer").when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), "fraction")
