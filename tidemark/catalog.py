@@ -223,3 +223,47 @@ def add_columns(spark: SparkSession, name: str, fields: Sequence[T.StructField])
     if fields:
         cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in fields)
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
+
+
+# Types that a column may take on without any stored value changing, from each type to wider ones.
+SAFE_PROMOTIONS = {
+    "tinyint": ("smallint", "int", "bigint"),
+    "smallint": ("int", "bigint"),
+    "int": ("bigint",),
+    "float": ("double",),
+}
+
+
+def widen_schema(current: T.StructType, batch: T.StructType) -> T.StructType:
+    """The schema that holds both: new columns are appended, and a column takes the wider of its two types."""
+    incoming = {f.name: f.dataType for f in batch.fields}
+    fields = []
+    for f in current.fields:
+        have, new = f.dataType, incoming.get(f.name, f.dataType)
+        if new.simpleString() in SAFE_PROMOTIONS.get(have.simpleString(), ()):
+            have = new
+        elif new != have and have.simpleString() not in SAFE_PROMOTIONS.get(new.simpleString(), ()):
+            raise SchemaEvolutionError(f"column {f.name} cannot hold both {have.simpleString()} and {new.simpleString()}")
+        fields.append(T.StructField(f.name, have))
+    return T.StructType(fields + [f for f in batch.fields if f.name not in current.names])
+
+
+def append_widening(spark: SparkSession, name: str, location: str, batch: DataFrame) -> None:
+    """Append a batch to the files at ``location``, published as ``name``, widening columns where it needs to.
+
+    Earlier files stay as written and are read as the wider types. The catalog
+    cannot change a column's type, so ``name`` is a view of a table entry named
+    for its version; a widening adds an entry and then replaces the view, so
+    readers always meet the name.
+    """
+    version = int(table_property(spark, name, "tidemark.version")) if table_exists(spark, name) else 0
+    stored = spark.table(name).schema if version else None
+    schema = widen_schema(stored, batch.schema) if version else batch.schema
+    batch.write.mode("append").parquet(location)
+    if version and _shape(stored) == _shape(schema):
+        spark.catalog.refreshTable(f"{name}_v{version}")
+        return
+    register_table(spark, f"{name}_v{version + 1}", location, schema)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('tidemark.version' = '{version + 1}') AS SELECT * FROM {name}_v{version + 1}")
+    if version:
+        drop_tables(spark, [f"{name}_v{version}"])
