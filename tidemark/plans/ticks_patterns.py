@@ -1,5 +1,5 @@
 """Patterns in the tick feed over time: silences of an entry, venues that quote
-out of line, and instruments that move together.
+out of line, instruments that move together, and daily bars that late updates changed.
 
 A busy entry or symbol can hold a large share of all updates, so its updates
 are never ordered in one task. Each job cuts them by hour or date, orders the
@@ -8,6 +8,8 @@ rows inside a cut, and carries a short summary from one cut to the next.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tidemark.functions.columns import MICROS_PER_DAY, clean_symbol, utc_date
@@ -181,3 +183,51 @@ SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS days,
 FROM r a JOIN r b ON a.date = b.date AND a.symbol < b.symbol
 GROUP BY a.symbol, b.symbol HAVING count(*) >= 2
 """
+
+
+# ---------------------------------------------------------------- restated bars
+def restated_bars(ticks: DataFrame, first_day: dt.date = dt.date(2024, 3, 1)) -> DataFrame:
+    """Daily price bars that a batch created or changed after their day was over, as they were from then on.
+
+    Batch 1 arrives on ``first_day`` and each later one a day after the one
+    before. A batch is reduced to its own bar of each date first, so a bar's
+    history is one row per batch that touched it.
+    """
+    priced = ticks.where(F.col("SYMBOL").isNotNull() & F.col("LAST_UPDATED").isNotNull() & (F.col("PRICE") > 0))
+    update = F.struct("LAST_UPDATED", "SEQ", "PRICE")
+    added = priced.groupBy(clean_symbol("SYMBOL").alias("symbol"), utc_date("LAST_UPDATED").alias("trade_date"), "BATCH_NO").agg(
+        F.min(update).alias("open"), F.max("PRICE").alias("high"), F.min("PRICE").alias("low"), F.max(update).alias("close"))
+    batches = Window.partitionBy("symbol", "trade_date").orderBy("BATCH_NO")
+    so_far = batches.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bars = added.select(
+        "symbol", "trade_date", "BATCH_NO",
+        F.struct(F.min("open").over(so_far)["PRICE"].alias("open"), F.max("high").over(so_far).alias("high"),
+                 F.min("low").over(so_far).alias("low"), F.max("close").over(so_far)["PRICE"].alias("close")).alias("bar"))
+    arrived = F.date_add(F.lit(first_day), (F.col("BATCH_NO") - 1).cast("int"))
+    compared = bars.withColumn("before", F.lag("bar").over(batches))
+    return compared.where((arrived > F.col("trade_date")) & ~F.col("bar").eqNullSafe(F.col("before"))).select(
+        "symbol", "trade_date", "BATCH_NO", "bar.*", F.col("before.close").alias("previous_close"))
+
+
+def restated_bars_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return restated_bars(read_ticks(spark, tables_dir))
+
+
+# Every bar is worked out anew after each batch that touches it.
+RESTATED_BARS_SQL = """
+WITH updates AS (SELECT DISTINCT upper(trim(SYMBOL)) AS symbol, CAST(timezone('UTC', LAST_UPDATED) AS DATE) AS trade_date,
+                        BATCH_NO, LAST_UPDATED, SEQ, PRICE
+                 FROM crypto_ticks WHERE SYMBOL IS NOT NULL AND LAST_UPDATED IS NOT NULL AND PRICE > 0),
+touched AS (SELECT DISTINCT symbol, trade_date, BATCH_NO FROM updates),
+bars AS (SELECT t.symbol, t.trade_date, t.BATCH_NO, max(u.PRICE) AS high, min(u.PRICE) AS low,
+                min({'t': u.LAST_UPDATED, 's': u.SEQ, 'p': u.PRICE}).p AS open,
+                max({'t': u.LAST_UPDATED, 's': u.SEQ, 'p': u.PRICE}).p AS close
+         FROM touched t JOIN updates u ON u.symbol = t.symbol AND u.trade_date = t.trade_date AND u.BATCH_NO <= t.BATCH_NO
+         GROUP BY ALL),
+compared AS (SELECT *, lag({'o': open, 'h': high, 'l': low, 'c': close}) OVER (
+                         PARTITION BY symbol, trade_date ORDER BY BATCH_NO) AS before FROM bars)
+SELECT symbol, trade_date, BATCH_NO, open, high, low, close, before.c AS previous_close
+FROM compared
+WHERE DATE '2024-03-01' + CAST(BATCH_NO - 1 AS INTEGER) > trade_date
+  AND {'o': open, 'h': high, 'l': low, 'c': close} IS DISTINCT FROM before
+"""
