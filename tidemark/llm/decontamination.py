@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import table
+from tidemark.llm.storage import materialize, table
 from tidemark.llm.words import WordHasher, Words, runs, word_chunks
 
 #: ASCII letters (folded to lower case), digits and all bytes of other characters form words.
@@ -108,11 +108,37 @@ class Passages:
         return tuple(map(np.concatenate, zip(*spans))) if spans else (np.empty(0, np.int64),) * 3
 
 
-RESULT = "n_words long, hits array<struct<start:long,end:long>>, items array<long>"
+def item_pieces(items: DataFrame, window: int, piece_words: int) -> DataFrame:
+    """Items with the long ones cut into pieces, which together have every ``window`` consecutive words of an item."""
+    words = F.regexp_extract_all("text", F.lit(r"([^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+)"), F.lit(1))
+    starts = F.sequence(F.lit(1), F.size("words") - (window - 1), F.lit(piece_words - window + 1))
+    pieces = F.transform(starts, lambda start: F.array_join(F.slice("words", start, piece_words), " "))
+    # More words than this need at least twice as many characters.
+    long = F.length("text") > 2 * piece_words
+    cut = items.filter(long).withColumn("words", words).select(
+        "id", F.explode(F.when(F.size("words") > piece_words, pieces).otherwise(F.array("text"))).alias("text"))
+    return items.filter(~long).unionByName(cut)
+
+
+def item_blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """Deal items into blocks of at most ``block_bytes`` of text, but at least one share of the hashed items."""
+    size = F.sum(F.octet_length("text"))
+    shares = 16 * (items.agg(size).first()[0] or 0) // block_bytes + 1
+    share = F.pmod(F.xxhash64("id", "text"), F.lit(shares))
+    blocks, room = [[]], block_bytes
+    # One row per share, and a share is about a sixteenth of a block.
+    for number, held in items.groupBy(share.alias("share")).agg(size).orderBy("share").collect():
+        if held > room and blocks[-1]:
+            blocks.append([])
+            room = block_bytes
+        blocks[-1].append(number)
+        room -= held
+    return [items.filter(share.isin(numbers)) for numbers in blocks]
 
 
 def contamination(docs: DataFrame, items: DataFrame, item_id: str = "item_id", id_col: str = "doc_id",
-                  text_col: str = "text", window: int = 13, gram: int = 8, block_items: int = 100_000) -> DataFrame:
+                  text_col: str = "text", window: int = 13, gram: int = 8, block_bytes: int = 32 << 20,
+                  piece_words: int = 100_000) -> DataFrame:
     """Which words of each document lie in passages of benchmark items.
 
     Returns every column of ``docs`` with ``n_words``, ``hits`` (stretches of
@@ -120,21 +146,22 @@ def contamination(docs: DataFrame, items: DataFrame, item_id: str = "item_id", i
     items with a passage in the document).
 
     A passage is any ``window`` consecutive words of an item, or the whole item
-    if it has fewer. Items are taken in blocks of at most ``block_items``; each
-    block is sent to the workers, which pass over the documents once per block,
-    so any number of items works within a bounded memory.
+    if it has fewer. Items are taken in blocks of about ``block_bytes`` of text,
+    long ones in pieces of ``piece_words`` words. Each block is sent to the
+    workers, which pass over the documents once per block. The documents are
+    written between two passes, so a worker holds one block at a time.
 
     A null or empty text has no words. Items without words or without an id
     match nothing. Columns of ``docs`` named like a result are replaced.
     """
-    named = items.select(F.col(item_id).cast("long").alias("id"), F.col("text")).dropna()
-    blocks = -(-named.count() // block_items) or 1
+    named = items.select(F.col(item_id).cast("long").alias("id"), F.col("text")).dropna().distinct()
     rows = docs.drop("n_words", "hits", "items").withColumns(
         {"n_words": F.lit(0).cast("long"), "hits": F.array().cast("array<struct<start:long,end:long>>"),
          "items": F.array().cast("array<long>")})
     context = docs.sparkSession.sparkContext
-    for number in range(blocks):
-        block = named.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == number).orderBy("id", "text").collect()
+    for number, part in enumerate(item_blocks(item_pieces(named, window, piece_words), block_bytes)):
+        rows = materialize(rows, "decontamination") if number else rows
+        block = part.orderBy("id", "text").collect()
         sent = context.broadcast(([r["id"] for r in block], [r["text"] for r in block], window, gram))
         rows = rows.mapInArrow(lambda batches, sent=sent: scan(batches, sent.value, text_col), rows.schema)
     return rows
