@@ -45,6 +45,15 @@ def test_index_follows_edits_in_any_order(spark):
     assert ("été", 1, 0, 1) in [tuple(r) for r in index.read().collect()]
 
 
+def test_an_edit_stores_only_its_own_words(spark):
+    name = unique_name("words")
+    index = posts_index.WordIndex(spark, name, workspace(spark, "words"))
+    index.load(landed(spark, 1, 1, {"id": 1, "title": "one two three", "body": "four"}, {"id": 2, "title": "five", "body": None}))
+    index.load(landed(spark, 2, 2, {"id": 1, "title": "six", "body": None}))
+    assert [r.word for r in spark.table(name).where("_commit_seq = 2 and word <> ''").collect()] == ["six"]
+    assert sorted(tuple(r) for r in index.read().collect()) == [("five", 2, 1, 0), ("six", 1, 1, 0)]
+
+
 def test_cohorts_count_first_versions_and_fill_quiet_weeks(spark):
     post = lambda i, user: {"id": i, "userId": user}
     files = landed(spark, 1, 4, post(1, 7), post(2, 8), post(3, None)).unionAll(

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidemark import catalog
-from tidemark.operators.keyed import latest_per_key, with_keys
 from tidemark.operators.mor import MergeOnReadTable
 from tidemark.plans.posts import LANDING_ORDER, POST_RECORDS_SQL
 from tidemark.session import fresh_path, unique_name, workspace
@@ -18,7 +17,8 @@ from tidemark.spec import TableSpec
 
 # Letters, combining marks and numbers of any script.
 WORD = r"([\p{L}\p{M}\p{N}]+)"
-ENTRY = "id bigint, word string, in_title bigint, in_body bigint, landed_at timestamp, file_id bigint, position bigint"
+COMMIT = "_commit_seq"
+VERSION = "landed_at timestamp, file_id bigint, position bigint"
 
 
 def _words(text: str, part: str) -> Column:
@@ -26,44 +26,53 @@ def _words(text: str, part: str) -> Column:
     return F.transform(found, lambda word: F.struct(word.alias("word"), F.lit(part).alias("part")))
 
 
+def _entries(posts: DataFrame) -> DataFrame:
+    """An entry per word of each post's latest version, and one with an empty word that tells which version it is."""
+    # Rows stay where their id has sent them, so the words of a post are counted without moving them.
+    latest = posts.groupBy("id").agg(F.max_by(F.struct("title", "body", *LANDING_ORDER), F.struct(*LANDING_ORDER)).alias("post"))
+    marker = F.array(F.struct(F.lit("").alias("word"), F.lit("").alias("part")))
+    words = latest.select("id", "post.*").select(
+        "id", *LANDING_ORDER, F.explode(F.concat(_words("title", "title"), _words("body", "body"), marker)).alias("w"))
+    counted = words.groupBy("id", *LANDING_ORDER, F.col("w.word").alias("word")).agg(
+        F.count_if(F.col("w.part") == "title").alias("in_title"), F.count_if(F.col("w.part") == "body").alias("in_body"))
+    return counted.select("word", "id", "in_title", "in_body", *[F.when(F.col("word") == "", F.col(c)).alias(c) for c in LANDING_ORDER])
+
+
 class WordIndex:
-    """View ``<name>_words`` with an entry per word and post, over the keyed table ``<name>``.
+    """View ``<name>_words`` with an entry per word and post, over the table ``<name>``.
 
-    The table also holds entries without occurrences, which the view leaves
-    out: words that a post has lost, and one empty word per post that tells
-    which version is indexed.
+    The table holds what each load has found, as a partition of its own. The
+    keyed table ``<name>_posts`` tells which load holds a post's current
+    version; the view leaves out the entries of all others.
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str):
-        self.spark, self.path, self.view = spark, path, f"{name}_words"
-        self.table = MergeOnReadTable(spark, TableSpec(
-            name=name, path=f"{path}/entries", key="id", partition_by="word", ordering=LANDING_ORDER))
-        if not self.table.exists():
-            self.table.create(spark.createDataFrame([], ENTRY).schema)
+        self.spark, self.name, self.path, self.view = spark, name, path, f"{name}_words"
+        self.posts = MergeOnReadTable(spark, TableSpec(
+            name=f"{name}_posts", path=f"{path}/posts", key="id", ordering=(*LANDING_ORDER, COMMIT), commit_col=COMMIT))
+        if not self.posts.exists():
+            entries = spark.createDataFrame([], f"word string, id bigint, in_title bigint, in_body bigint, {VERSION}, {COMMIT} bigint")
+            place = fresh_path(path, "entries")
+            write_new(entries, place, partition_by=COMMIT)
+            catalog.register_table(spark, name, place, entries.schema, partition_by=COMMIT)
+            self.posts.create(spark.createDataFrame([], f"id bigint, {VERSION}").schema)
             catalog.create_or_replace_view(
-                spark, self.view, f"SELECT word, id, in_title, in_body FROM {name} WHERE in_title + in_body > 0")
+                spark, self.view, f"SELECT w.word, w.id, w.in_title, w.in_body FROM {name} w JOIN {self.posts.name} p "
+                f"ON w.id = p.id AND w.{COMMIT} = p.{COMMIT} WHERE w.word <> ''")
 
     def load(self, files: DataFrame) -> None:
         """Index the posts of landed files, in one commit that holds only entries of those posts.
 
-        Versions older than the one indexed change nothing, so files may come
-        in any order and more than once.
+        Nothing stored is read or written again. Versions older than the one
+        indexed change nothing, so files may come in any order and more than once.
         """
-        posts = latest_per_key(valid_posts(files).select("id", "title", "body", *LANDING_ORDER), ["id"], LANDING_ORDER)
-        place = fresh_path(self.path, "posts")
-        write_new(posts, place)
-        posts = self.spark.read.schema(posts.schema).parquet(place)
-        stored = with_keys(self.table.snapshot(), posts, ["id"])
-        indexed = stored.where("word = ''").select("id", F.struct(*LANDING_ORDER).alias("indexed"))
-        newer = posts.join(indexed, "id", "left").where(
-            F.col("indexed").isNull() | (F.struct(*LANDING_ORDER) > F.col("indexed"))).drop("indexed")
-        marker = F.array(F.struct(F.lit("").alias("word"), F.lit("").alias("part")))
-        found = newer.select("id", *LANDING_ORDER, F.explode(F.concat(_words("title", "title"), _words("body", "body"), marker)).alias("w"))
-        lost = stored.select("id", "word").join(newer.select("id", *LANDING_ORDER), "id").select(
-            "id", *LANDING_ORDER, F.struct("word", F.lit("").alias("part")).alias("w"))
-        entries = found.unionByName(lost).groupBy("id", *LANDING_ORDER, F.col("w.word").alias("word")).agg(
-            F.count_if(F.col("w.part") == "title").alias("in_title"), F.count_if(F.col("w.part") == "body").alias("in_body"))
-        self.table.record(entries, commit=self.table.latest_commit() + 1)
+        commit, place = self.posts.latest_commit() + 1, fresh_path(self.path, "entries")
+        found = f"{place}/{COMMIT}={commit}"
+        write_new(_entries(valid_posts(files)), found)
+        catalog.serve_partitions(self.spark, self.name, COMMIT, place)
+        # Readers meet the new entries once the posts name this commit.
+        versions = self.spark.read.parquet(found).where("word = ''").select("id", *LANDING_ORDER)
+        self.posts.record(versions, commit=commit)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.view)
