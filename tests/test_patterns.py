@@ -1,6 +1,7 @@
 """Patterns over time and changes of posts: each job against its SQL, and small cases worked out by hand."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,3 +64,13 @@ def test_very_long_integers_are_integers_and_not_missing_ids(spark):
     found = {(r["field"], r["type"]) for r in posts_changes.schema_drift(files).collect()}
     assert found == {("id", "integer"), ("id", "null"), ("meta", "object"), ("meta.n", "integer"), ("meta.x", "fraction"), ("meta.e", "fraction")}
     assert posts.file_audit(files).first()["null_ids"] == 1
+
+
+def test_more_updates_are_compared_by_more_tasks(spark):
+    ticks = spark.range(1000).selectExpr(
+        "id AS SEQ", "if(id < 0, '', 'AB-USD') AS SYMBOL", "concat('V', id % 2) AS VENUE", "double(1 + id % 2) AS PRICE",
+        "timestamp_seconds(1700000000 + 600 * id) AS LAST_UPDATED")
+    compared = ticks_patterns.venue_deviation(ticks, task_rows=20)
+    plan = compared._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(symbol#\d+, hour#\d+L?, 51\)", plan)
+    assert sorted(tuple(r) for r in compared.collect()) == [("AB-USD", "V0", 500 - 1, -0.5, 0.5), ("AB-USD", "V1", 500, 1.0, 1.0)]

@@ -79,16 +79,19 @@ def _with_other(quotes: DataFrame, *group: str) -> DataFrame:
     return changed.withColumn("other", F.last("changed", ignorenulls=True).over(so_far)).drop("changed")
 
 
-def venue_deviation(ticks: DataFrame) -> DataFrame:
+def venue_deviation(ticks: DataFrame, task_rows: int = 500_000) -> DataFrame:
     """How far each venue's prices lie from the last price that another venue showed for the symbol.
 
     Quotes are ordered within each hour of a symbol. What an hour needs to
     know of earlier ones is the last quote and the last one from another venue.
+    The hours are dealt to so many tasks that each orders about ``task_rows``.
     """
     priced = ticks.where(F.col("SYMBOL").isNotNull() & F.col("LAST_UPDATED").isNotNull() & (F.col("PRICE") > 0))
     hour = F.floor(F.unix_micros("LAST_UPDATED") / MICROS_PER_HOUR)
+    tasks = max(int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions")), ticks.count() // task_rows + 1)
     quotes = distinct_rows(priced.select(clean_symbol("SYMBOL").alias("symbol"), hour.alias("hour"),
-                                         F.struct("LAST_UPDATED", "SEQ", "VENUE", "PRICE").alias("quote")))
+                                         F.struct("LAST_UPDATED", "SEQ", "VENUE", "PRICE").alias("quote"))
+                           .repartition(tasks, "symbol", "hour"))
     closing = quotes.groupBy("symbol", "hour", F.col("quote.VENUE").alias("venue")).agg(F.max("quote").alias("quote"))
     ends = _with_other(closing, "symbol").groupBy("symbol", "hour").agg(F.max(F.struct("quote", "other")).alias("end"))
     carried = ends.select("symbol", "hour", F.lag("end").over(Window.partitionBy("symbol").orderBy("hour")).alias("carried"))
