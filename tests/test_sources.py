@@ -139,3 +139,12 @@ def test_post_loads_from_json_files(spark, tmp_path):
     ins = posts.insert_posts_from_json(spark, str(pretty), "json_ins", str(tmp_path / "ins"), at=at)
     assert sorted((r.id, r.title) for r in ins.collect() if r.id is not None) == [(10, "a"), (10, "c")]
     assert ins.count() == 4 and dict(ins.dtypes)["ingest_time"] == "timestamp"
+
+
+def test_a_large_insert_is_written_in_turns(spark, tmp_path):
+    rows, path = spark.range(1000, numPartitions=4), f"{tmp_path}/rows"
+    fs.write_in_turns(rows, path, 2, "id", turn_bytes=1, file_records=100)
+    written = spark.read.parquet(path)
+    assert sorted(r.id for r in written.collect()) == list(range(1000))
+    assert max(r["count"] for r in written.groupBy(F.input_file_name()).count().collect()) <= 100
+    assert [p.name for p in tmp_path.iterdir()] == ["rows"]

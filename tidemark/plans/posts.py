@@ -18,7 +18,7 @@ from tidemark.functions.columns import strip_whitespace
 from tidemark.operators.cow import CopyOnWriteTable
 from tidemark.operators.keyed import constant_column, filter_not_null, latest_per_key, stamp_ingest_time
 from tidemark.session import fresh_path, unique_name, workspace
-from tidemark.sources.files import json_scan_inferred, json_scan_typed, with_columns_of, write_new, write_parallelism
+from tidemark.sources.files import json_scan_inferred, json_scan_typed, with_columns_of, write_in_turns, write_new
 from tidemark.sources.post_files import (
     DECLARED_POST_SCHEMA,
     FULL_POST_SCHEMA,
@@ -139,7 +139,7 @@ def insert_typed(
     rejected = p.where(F.col("id").isNull()).count()
     rows = stamp_ingest_time(p.where(F.col("id").isNotNull()).select(*DECLARED_POST_SCHEMA.fieldNames()), "ingest_time", at)
     location = fresh_path(path, "data")
-    write_new(write_parallelism(rows, parallelism, "id"), location)
+    write_in_turns(rows, location, parallelism, "id")
     catalog.register_table(spark, name, location, rows.schema, properties={"tidemark.rejected_null_id": rejected})
     return spark.table(name)
 
@@ -355,7 +355,7 @@ def insert_posts_from_json(
     at = at or dt.datetime.now(tz=UTC)
     rows = stamp_ingest_time(json_scan_typed(spark, path, DECLARED_POST_SCHEMA, multiline=multiline), "ingest_time", at)
     location = fresh_path(workdir, "data")
-    write_new(write_parallelism(rows, parallelism, "id"), location)
+    write_in_turns(rows, location, parallelism, "id")
     catalog.register_table(spark, name, location, rows.schema)
     return spark.table(name)
 

@@ -82,6 +82,30 @@ def write_parallelism(df: DataFrame, n: int, key: str | None = None) -> DataFram
     return df.repartition(n, key) if key else df.repartition(n)
 
 
+def write_in_turns(df: DataFrame, path: str, n: int, key: str | None = None, turn_bytes: int = 256 << 20,
+                   file_records: int = 1_000_000) -> None:
+    """Write ``df`` to the new location ``path`` with ``n`` tasks at a time, none of which takes a large table's whole share.
+
+    The rows are staged beside ``path`` by as many tasks as compute them. Then
+    ``n`` tasks at a time write staged files of about ``turn_bytes`` together,
+    until all are written. The staged files, of at most ``file_records`` rows
+    each, are removed afterwards.
+    """
+    spark, staged = df.sparkSession, f"{path.rstrip('/')}-staged"
+    df.write.mode("errorifexists").option("maxRecordsPerFile", file_records).parquet(staged)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(staged)
+    turns, size = [[]], 0
+    for file in folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder):
+        if file.getPath().getName().startswith("part-"):
+            if turns[-1] and size + file.getLen() > turn_bytes:
+                turns, size = [*turns, []], 0
+            turns[-1].append(file.getPath().toString())
+            size += file.getLen()
+    for files in turns:
+        append_write(write_parallelism(spark.read.schema(df.schema).parquet(*files), n, key), path)
+    delete_folder(spark, staged)
+
+
 def json_scan_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
     """Line-delimited JSON with the schema inferred from the data."""
     return spark.read.option("samplingRatio", sampling_ratio).json(path)
