@@ -68,3 +68,12 @@ def test_report_digests_and_odd_rows(spark):
         assert row["runs_sha256"] == hashlib.sha256("".join(f"{s},{n},{q}\n" for s, n, q in runs).encode()).hexdigest()
         assert row["collapsed_sha256"] == hashlib.sha256(brute_collapsed(words, runs).encode()).hexdigest()
     assert periodic_runs.run_report(docs.limit(0)).count() == 0
+
+
+def test_text_that_is_not_utf8_keeps_its_bytes(spark):
+    # Deliberately corrupted text, made up for the test: 0xFF and a lone surrogate are in no valid UTF-8.
+    raw = b"\xff a \xed\xa0\x80 " * 10
+    docs = spark.createDataFrame([(1, bytearray(raw))], "doc_id bigint, raw binary").selectExpr("doc_id", "cast(raw as string) text")
+    row = periodic_runs.run_report(docs).first()
+    assert (row["n_runs"], row["start"], row["length"], row["period"]) == (1, 0, 30, 3)
+    assert row["collapsed_sha256"] == hashlib.sha256(b"\xff a \xed\xa0\x80").hexdigest()

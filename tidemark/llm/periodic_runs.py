@@ -123,27 +123,29 @@ def collapse_runs(docs: DataFrame, min_length: int = 24, min_periods: int = 3, i
     periods that no neighbouring word extends. ``collapsed`` is the text with
     only the first period of each run, its words joined by single spaces.
 
-    Words are divided by ASCII white space. A null or empty text has no runs
-    and an empty ``collapsed``. Rows that repeat an id each get a row; other
-    columns are left out. A text is held whole by the task that reads it.
+    Words are divided by ASCII white space and compared as bytes, so a text need
+    not be valid UTF-8. A null or empty text has no runs and an empty
+    ``collapsed``. Rows that repeat an id each get a row; other columns are left
+    out. A text is held whole by the task that reads it.
     """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first, held, size = 0, [], 0
             for i, text in enumerate(batch.column(1), 1):
-                raw = (text.as_py() or "").encode()
+                raw = text.as_py() or b""
                 held.append(raw.split())
                 size += len(raw)
                 if size >= CHUNK_BYTES or i == batch.num_rows:
                     runs = find_runs(held, min_length, min_periods)
-                    kept = pa.array([collapsed(*pair) for pair in zip(held, runs)], pa.binary()).cast(pa.string())
+                    kept = pa.array([collapsed(*pair) for pair in zip(held, runs)], pa.binary())
                     yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(held)), pa.array(runs, pa.list_(RUN)), kept],
                                                      ["id", "runs", "collapsed"])
                     first, held, size = i, [], 0
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
-        found, "id long, runs array<struct<start long, length long, period long>>, collapsed string")
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary")).mapInArrow(
+        found, "id long, runs array<struct<start long, length long, period long>>, collapsed binary").withColumn(
+        "collapsed", F.col("collapsed").cast("string"))
 
 
 def run_report(docs: DataFrame) -> DataFrame:
